@@ -58,3 +58,8 @@ def datestamp_timestamp(col: Column) -> Column:
 def utc_midnight(date_col: Column) -> Column:
     """A date as the timestamp of its midnight in UTC, whatever the session time zone."""
     return F.timestamp_seconds(F.unix_date(date_col).cast("bigint") * F.lit(86400))
+
+
+def utc_date(ts: Column) -> Column:
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("int"))

@@ -44,6 +44,8 @@ def latest_by_key(
     keys = list(keys)
     if payload is None:
         payload = [c for c in df.columns if c not in keys and c != SEQUENCE_COLUMN]
+    if not payload and not keep_sequence:
+        return df.select(*keys).distinct()
     if SEQUENCE_COLUMN in df.columns:
         order = F.col(SEQUENCE_COLUMN)
     else:

@@ -35,7 +35,10 @@ def _current(
     key: str,
     version: str,
     columns: Sequence[str],
+    extra: dict | None = None,
 ) -> DataFrame:
+    exprs = {**exprs, **(extra or {})}
+    columns = list(columns) + [c for c in (extra or {}) if c not in columns]
     wanted = [c for c in columns if c != key]
     flat = landed.select(
         exprs[key].alias(key),
@@ -47,22 +50,23 @@ def _current(
     return latest.select(*columns) if key in columns else latest.select(key, *wanted)
 
 
-def crossref_works(items: DataFrame, columns: Sequence[str] = CROSSREF_WORK_COLUMNS) -> DataFrame:
+def crossref_works(items: DataFrame, columns: Sequence[str] = CROSSREF_WORK_COLUMNS, extra: dict | None = None) -> DataFrame:
     """One row per exact DOI: the item with the greatest indexed time (NULL lowest).
 
-    Ties on the indexed time go to the latest landed row, then to a payload hash.
+    Ties on the indexed time go to the latest landed row, then to a payload hash. ``extra`` maps
+    further output names to expressions over the landed item (raw fields the table drops).
     """
-    return _current(items, crossref_work_columns(), "doi", "indexed_date", columns)
+    return _current(items, crossref_work_columns(), "doi", "indexed_date", columns, extra)
 
 
-def pubmed_works(articles: DataFrame, columns: Sequence[str] = PUBMED_WORK_COLUMNS) -> DataFrame:
+def pubmed_works(articles: DataFrame, columns: Sequence[str] = PUBMED_WORK_COLUMNS, extra: dict | None = None) -> DataFrame:
     """One row per PMID: the article with the greatest revision date (NULL lowest)."""
-    return _current(articles, pubmed_work_columns(), "pmid", "updated_date", columns)
+    return _current(articles, pubmed_work_columns(), "pmid", "updated_date", columns, extra)
 
 
-def repository_works(records: DataFrame, columns: Sequence[str] = REPOSITORY_WORK_COLUMNS) -> DataFrame:
+def repository_works(records: DataFrame, columns: Sequence[str] = REPOSITORY_WORK_COLUMNS, extra: dict | None = None) -> DataFrame:
     """One row per OAI identifier: the record with the greatest datestamp (NULL lowest)."""
-    return _current(records, repository_work_columns(), "identifier", "updated_date", columns)
+    return _current(records, repository_work_columns(), "identifier", "updated_date", columns, extra)
 
 
 def winning_rows(landed: DataFrame, exprs: dict, key: str, version: str) -> DataFrame:
