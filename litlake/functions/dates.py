@@ -37,8 +37,8 @@ def date_from_parts(year: Column, month: Column, day: Column, month_names: bool
 def year_or_date(col: Column) -> Column:
     """'YYYY' as 1 January of that year, a valid 'YYYY-MM-DD' as that date, anything else NULL."""
     return (
-        F.when(col.rlike(_YEAR), F.try_to_date(F.concat(col, F.lit("-01-01")), F.lit("yyyy-MM-dd")))
-        .when(col.rlike(_ISO_DAY), F.try_to_date(col, F.lit("yyyy-MM-dd")))
+        F.when(col.rlike(_YEAR), F.try_to_date(F.concat(col, F.lit("-01-01")), "yyyy-MM-dd"))
+        .when(col.rlike(_ISO_DAY), F.try_to_date(col, "yyyy-MM-dd"))
     )
 
 

@@ -82,13 +82,13 @@ def high_water_mark(df: DataFrame, col: str) -> DataFrame:
 def changed_since(source: DataFrame, mark: DataFrame, col: str, inclusive: bool = False) -> DataFrame:
     """Rows of ``source`` strictly newer than the one-row ``mark`` (or at least as new).
 
-    A NULL mark (empty target) lets every row through; NULL ``col`` values never pass. The mark
-    is a single-row aggregate, evaluated once as a scalar subquery.
+    A NULL mark (an empty target) lets every row through; otherwise NULL ``col`` values never
+    pass. The mark is a single-row aggregate, evaluated once as a scalar subquery.
     """
     value = F.col(col)
     mark_value = mark.select("mark").scalar()
     newer = (value >= mark_value) if inclusive else (value > mark_value)
-    return source.filter(value.isNotNull() & (mark_value.isNull() | newer))
+    return source.filter(mark_value.isNull() | newer)
 
 
 def upsert(target: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
