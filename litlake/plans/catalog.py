@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from litlake.functions.dates import utc_date
 from litlake.functions.identifiers import doi_key, orcid_id
-from litlake.plans.current import crossref_works, load, pubmed_works
+from litlake.plans.current import CURRENT_CROSSREF_SQL, CURRENT_PUBMED_SQL, crossref_works, load, pubmed_works
 from litlake.plans.feeds import flatten_organizations
 
 
@@ -154,3 +154,99 @@ def works_per_issn(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     joined = c.join(p, on="issn", how="full_outer")
     return joined.select("issn", F.coalesce("n_crossref", F.lit(0)).alias("n_crossref"), F.coalesce("n_pubmed", F.lit(0)).alias("n_pubmed"))
+
+
+# SQL statements of the results above (checked against the Spark plans in tests).
+
+WORKS_PER_PUBLISHER_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL})
+SELECT publisher, count(*) AS n_works, count(abstract) AS n_with_abstract,
+       count(*) FILTER (WHERE len(reference) > 0) AS n_with_references
+FROM cur GROUP BY publisher
+"""
+
+WORKS_PER_YEAR_AND_TYPE_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL})
+SELECT CAST(year(created.date_time) AS INTEGER) AS year, type, count(*) AS n_works
+FROM cur GROUP BY ALL
+"""
+
+CITATION_EDGES_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL}),
+refs AS (SELECT doi AS citing_doi, unnest(reference) AS r FROM cur)
+SELECT citing_doi, lower(r.doi) AS cited_doi_key, count(*) AS n_refs
+FROM refs WHERE r.doi IS NOT NULL GROUP BY ALL
+"""
+
+CITATION_COUNTS_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL}),
+refs AS (SELECT doi AS citing_doi, unnest(reference) AS r FROM cur),
+edges AS (SELECT citing_doi, lower(r.doi) AS cited_doi_key FROM refs WHERE r.doi IS NOT NULL)
+SELECT cited_doi_key, count(DISTINCT citing_doi) AS n_citing_works, count(*) AS n_references,
+       cited_doi_key IN (SELECT lower(doi) FROM cur) AS in_crossref
+FROM edges GROUP BY cited_doi_key
+"""
+
+PUBMED_REFERENCE_IDS_SQL = f"""
+WITH cur AS ({CURRENT_PUBMED_SQL}),
+refs AS (SELECT pmid, unnest(PubmedData.ReferenceList.Reference) AS r,
+                generate_subscripts(PubmedData.ReferenceList.Reference, 1) AS ref_pos FROM cur),
+ids AS (SELECT pmid, ref_pos, unnest(r.ArticleIdList.ArticleId) AS i,
+               generate_subscripts(r.ArticleIdList.ArticleId, 1) AS id_pos FROM refs)
+SELECT pmid, CAST(ref_pos AS INTEGER) AS ref_pos, CAST(id_pos AS INTEGER) AS id_pos,
+       i._IdType AS id_type, i._VALUE AS id_value
+FROM ids
+"""
+
+_ROR_PAIRS_SQL = f"""
+cur AS ({CURRENT_CROSSREF_SQL}),
+authors AS (SELECT doi, unnest(author) AS a FROM cur),
+affs AS (SELECT doi, unnest(a.affiliation) AS f FROM authors),
+ids AS (SELECT doi, unnest(f.id) AS i FROM affs),
+pairs AS (SELECT DISTINCT doi, i.id AS org_id FROM ids WHERE i.id_type = 'ROR' AND i.id IS NOT NULL),
+orgs AS (SELECT id AS org_id,
+                list_filter(names, lambda n: list_contains(n.types, 'label'))[1].value AS name,
+                locations[1].geonames_details.country_code AS country_code
+         FROM org_snapshot_new)
+"""
+
+WORKS_PER_ORGANIZATION_SQL = f"""
+WITH {_ROR_PAIRS_SQL}
+SELECT p.org_id, count(*) AS n_works, any_value(o.name) AS name, any_value(o.country_code) AS country_code
+FROM pairs p LEFT JOIN orgs o USING (org_id) GROUP BY p.org_id
+"""
+
+WORKS_PER_COUNTRY_SQL = f"""
+WITH {_ROR_PAIRS_SQL}
+SELECT o.country_code, count(DISTINCT p.doi) AS n_works
+FROM pairs p JOIN orgs o USING (org_id) WHERE o.country_code IS NOT NULL GROUP BY o.country_code
+"""
+
+WORKS_PER_ORCID_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL}),
+authors AS (SELECT doi, unnest(author) AS a FROM cur)
+SELECT upper(regexp_extract(a.orcid, '[^/]*$')) AS orcid, count(DISTINCT doi) AS n_works,
+       coalesce(list_sort(list_distinct(list(a.family) FILTER (WHERE a.family IS NOT NULL))), []) AS family_names
+FROM authors WHERE a.orcid IS NOT NULL GROUP BY 1
+"""
+
+WORKS_PER_FUNDER_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL}),
+funders AS (SELECT doi, unnest(funder) AS f FROM cur),
+rows AS (SELECT doi, lower(f.doi) AS funder_doi, f.name AS name, f.award AS award FROM funders WHERE f.doi IS NOT NULL),
+awards AS (SELECT funder_doi, count(DISTINCT a) AS n_awards FROM (SELECT funder_doi, unnest(award) AS a FROM rows) GROUP BY 1)
+SELECT r.funder_doi, count(DISTINCT r.doi) AS n_works, coalesce(any_value(w.n_awards), 0) AS n_awards,
+       coalesce(list_sort(list_distinct(list(r.name) FILTER (WHERE r.name IS NOT NULL))), []) AS names
+FROM rows r LEFT JOIN awards w USING (funder_doi) GROUP BY r.funder_doi
+"""
+
+WORKS_PER_ISSN_SQL = f"""
+WITH c AS ({CURRENT_CROSSREF_SQL}), p AS ({CURRENT_PUBMED_SQL}),
+ci AS (SELECT issn, count(DISTINCT doi) AS n_crossref FROM (SELECT doi, unnest(issn) AS issn FROM c) WHERE issn IS NOT NULL GROUP BY 1),
+pi AS (SELECT issn, count(DISTINCT pmid) AS n_pubmed FROM (
+         SELECT pmid, unnest(list_distinct(list_filter([MedlineCitation.Article.Journal.ISSN._VALUE,
+                MedlineCitation.MedlineJournalInfo.ISSNLinking], lambda x: x IS NOT NULL AND trim(x) <> ''))) AS issn FROM p)
+       GROUP BY 1)
+SELECT coalesce(ci.issn, pi.issn) AS issn, coalesce(n_crossref, 0) AS n_crossref, coalesce(n_pubmed, 0) AS n_pubmed
+FROM ci FULL OUTER JOIN pi ON ci.issn = pi.issn
+"""

@@ -80,3 +80,26 @@ def winning_rows(landed: DataFrame, exprs: dict, key: str, version: str) -> Data
     ).filter(F.col("_key").isNotNull())
     latest = latest_by_key(flat, ["_key"], ["_version", "_landed_at"], payload=raw)
     return latest.withColumnRenamed("_key", key)
+
+
+# SQL statements of the current tables over the landed tables, for checking the Spark plans with
+# another engine. Ties on the version go to the latest landed row; remaining ties are unordered.
+CURRENT_CROSSREF_SQL = """
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY doi ORDER BY indexed.date_time DESC NULLS LAST, landed_at DESC) AS _rank
+  FROM crossref_items WHERE doi IS NOT NULL)
+WHERE _rank = 1
+"""
+
+CURRENT_PUBMED_SQL = """
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *, MedlineCitation.PMID._VALUE AS pmid,
+    row_number() OVER (
+      PARTITION BY MedlineCitation.PMID._VALUE
+      ORDER BY try_cast(concat_ws('-', MedlineCitation.DateRevised.Year, MedlineCitation.DateRevised.Month,
+                                  MedlineCitation.DateRevised.Day) AS DATE) DESC NULLS LAST,
+               landed_at DESC) AS _rank
+  FROM pubmed_articles WHERE MedlineCitation.PMID._VALUE IS NOT NULL)
+WHERE _rank = 1
+"""

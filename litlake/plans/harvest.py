@@ -17,6 +17,7 @@ from litlake.operators.enrich import (
 from litlake.operators.enrich import harvest_stats as ledger_stats
 from litlake.operators.enrich import harvested_dois as ledger_dois
 from litlake.operators.relational import limit_work, seeded_sample
+from litlake.plans.current import CURRENT_CROSSREF_SQL as _CUR
 from litlake.plans.current import crossref_works, load
 from litlake.sources.schemas import HARVEST_RESULT_KEYS
 from litlake.sources.storage import new_workspace
@@ -147,3 +148,64 @@ def harvest_content(spark: SparkSession, works: DataFrame, make_fetcher: Fetcher
     expanded.write.mode("overwrite").parquet(target)
     return spark.read.parquet(target)
 
+
+
+# SQL statements of the results above (checked against the Spark plans in tests).
+
+PENDING_DOIS_SQL = f"""
+WITH cur AS ({_CUR})
+SELECT doi FROM cur WHERE doi NOT IN (SELECT doi FROM harvest_ledger WHERE doi IS NOT NULL)
+"""
+
+HARVEST_WORK_LIST_SQL = f"""
+WITH cur AS ({_CUR}),
+p AS (SELECT doi FROM cur WHERE doi NOT IN (SELECT doi FROM harvest_ledger WHERE doi IS NOT NULL))
+SELECT doi, CAST(row_number() OVER (ORDER BY doi) AS INTEGER) AS rank FROM p ORDER BY doi LIMIT 100
+"""
+
+HARVESTED_DOIS_SQL = """
+SELECT substr(url, 17) AS doi, count(*) AS n_rows FROM harvest_ledger
+WHERE starts_with(url, 'https://doi.org/') GROUP BY 1
+"""
+
+HARVEST_STATS_SQL = """
+SELECT count(*) AS processed, count(error) AS errors,
+       CASE WHEN count(*) = 0 THEN NULL ELSE 100.0 * count(error) / count(*) END AS error_pct,
+       arg_max(error, last_harvested) FILTER (WHERE error IS NOT NULL) AS last_error,
+       min(last_harvested) AS first_harvested, max(last_harvested) AS last_harvested,
+       CASE WHEN max(last_harvested) = min(last_harvested) THEN NULL
+            ELSE count(*) / ((epoch_us(max(last_harvested)) - epoch_us(min(last_harvested))) / 3600000000.0) END AS dois_per_hour
+FROM harvest_ledger
+"""
+
+HARVEST_HOURLY_THROUGHPUT_SQL = """
+SELECT date_trunc('hour', last_harvested) AS hour, count(*) AS n_rows, count(error) AS n_errors,
+       count(DISTINCT doi) AS n_dois
+FROM harvest_ledger GROUP BY 1
+"""
+
+HARVEST_RETRY_CANDIDATES_SQL = """
+WITH last AS (SELECT doi, max(last_harvested) AS t, count(*) AS n FROM harvest_ledger WHERE doi IS NOT NULL GROUP BY doi)
+SELECT l.doi, l.t AS last_attempt, l.n AS n_attempts FROM last l
+WHERE EXISTS (SELECT 1 FROM harvest_ledger h WHERE h.doi = l.doi AND h.last_harvested = l.t AND h.error IS NOT NULL)
+"""
+
+HARVEST_SOFT_BLOCK_BY_HOST_SQL = """
+SELECT lower(regexp_extract(resolved_url, '^.*?://([^/:]*)', 1)) AS host, count(*) AS n_rows,
+       count(*) FILTER (WHERE is_soft_block) AS n_soft_blocked,
+       count(*) FILTER (WHERE is_soft_block) / count(*) AS soft_block_rate
+FROM harvest_ledger WHERE contains(resolved_url, '://') GROUP BY 1
+"""
+
+HARVEST_RESPONSE_KEY_INVENTORY_SQL = """
+WITH e AS (SELECT unnest(map_keys(result)) AS k, unnest(map_values(result)) AS v FROM harvest_responses WHERE result IS NOT NULL)
+SELECT k AS map_key, count(*) AS n_maps, count(v) AS n_values FROM e GROUP BY 1
+"""
+
+HARVEST_ELAPSED_PERCENTILES_SQL = """
+WITH g AS (SELECT content_type, count(*) AS n, list_sort(list(CAST(elapsed AS DOUBLE))) AS v
+           FROM harvest_ledger WHERE elapsed IS NOT NULL GROUP BY content_type)
+SELECT content_type, n, v[CAST(ceil(0.5 * n) AS BIGINT)] AS p50, v[CAST(ceil(0.9 * n) AS BIGINT)] AS p90,
+       v[CAST(ceil(0.99 * n) AS BIGINT)] AS p99
+FROM g
+"""

@@ -62,3 +62,27 @@ def landing_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     if result is None:
         return spark.createDataFrame([], "feed string, day date, n_rows bigint, n_null_key bigint")
     return result.select("feed", "day", "n_rows", "n_null_key").withColumn("n_rows", F.col("n_rows").cast("bigint"))
+
+
+# SQL statements of the results above (checked against the Spark plans in tests).
+LANDING_DAILY_COUNTS_SQL = """
+SELECT 'crossref' AS feed, CAST(landed_at AS DATE) AS day, count(*) AS n_rows, count(*) FILTER (WHERE doi IS NULL) AS n_null_key
+FROM crossref_items GROUP BY ALL
+UNION ALL
+SELECT 'pubmed', CAST(landed_at AS DATE), count(*), count(*) FILTER (WHERE MedlineCitation.PMID._VALUE IS NULL)
+FROM pubmed_articles GROUP BY ALL
+UNION ALL
+SELECT 'repository', CAST(landed_at AS DATE), count(*), count(*) FILTER (WHERE header.identifier IS NULL)
+FROM oai_records GROUP BY ALL
+"""
+
+DOAJ_ARTICLES_JOB_SQL = """
+SELECT header.identifier AS article_id, header.datestamp AS datestamp, header.setSpec AS categories,
+       metadata."oai_dc:dc"."dc:title" AS title, metadata."oai_dc:dc"."dc:identifier" AS identifiers,
+       metadata."oai_dc:dc"."dc:date" AS publication_date, metadata."oai_dc:dc"."dc:relation" AS related_links,
+       metadata."oai_dc:dc"."dc:description" AS description, metadata."oai_dc:dc"."dc:creator" AS authors,
+       metadata."oai_dc:dc"."dc:publisher" AS publisher, metadata."oai_dc:dc"."dc:type" AS type,
+       metadata."oai_dc:dc"."dc:subject" AS subjects, metadata."oai_dc:dc"."dc:language" AS languages,
+       metadata."oai_dc:dc"."dc:source" AS source
+FROM doaj_records
+"""

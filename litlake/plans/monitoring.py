@@ -287,3 +287,30 @@ def feed_validation_report(spark: SparkSession, data_dir: str) -> DataFrame:
         parts.append(counts.select(F.lit(feed).alias("feed"), "rule", F.col("n_rows").cast("bigint").alias("n_rows")))
     return _union(parts)
 
+
+
+# SQL statements of the results above (checked against the Spark plans in tests).
+VERSION_COUNTS_PER_DOI_SQL = """
+SELECT doi, count(*) AS n_rows, count(DISTINCT indexed.date_time) AS n_versions,
+       min(indexed.date_time) AS first_indexed, max(indexed.date_time) AS last_indexed
+FROM crossref_items WHERE doi IS NOT NULL GROUP BY doi
+"""
+
+_DISTINCT_ROWS_SQL = """
+SELECT 'crossref' AS feed, (SELECT count(*) FROM crossref_items) AS n_rows,
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM crossref_items)) AS n_distinct
+UNION ALL SELECT 'pubmed', (SELECT count(*) FROM pubmed_articles),
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM pubmed_articles))
+UNION ALL SELECT 'repository', (SELECT count(*) FROM oai_records),
+       (SELECT count(*) FROM (SELECT DISTINCT * EXCLUDE (landed_at) FROM oai_records))
+UNION ALL SELECT 'doaj', (SELECT count(*) FROM doaj_records),
+       (SELECT count(*) FROM (SELECT DISTINCT * FROM doaj_records))
+"""
+
+DUPLICATE_DELIVERY_COUNTS_SQL = f"SELECT feed, n_rows, n_distinct, n_rows - n_distinct AS n_repeated FROM ({_DISTINCT_ROWS_SQL})"
+
+DOAJ_SUBJECT_COUNTS_SQL = """
+WITH s AS (SELECT header.identifier AS id, unnest(metadata."oai_dc:dc"."dc:subject") AS subject
+           FROM doaj_records WHERE header.identifier IS NOT NULL)
+SELECT subject, count(DISTINCT id) AS n_articles FROM s GROUP BY subject
+"""
