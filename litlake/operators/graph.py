@@ -54,14 +54,15 @@ def pagerank(
     src: str = "src",
     dst: str = "dst",
     damping: float = 0.85,
-    tolerance: float = 1e-6,
+    tolerance: float = 1e-5,
     max_rounds: int = 200,
 ) -> DataFrame:
     """PageRank with uniform teleport and the rank of dangling nodes spread over all nodes.
 
     rank(v) = (1 - d)/N + d * (sum over u->v of rank(u)/outdegree(u) + S/N), S being the rank
     held by nodes without out-edges. Iterates until no rank moves by more than ``tolerance``
-    relative to itself. ``edges`` must be distinct, without self-loops, between listed nodes.
+    relative to itself; the distance left to the fixed point is then at most
+    ``tolerance * d / (1 - d)`` relative (about 6e-5 with the defaults). ``edges`` must be distinct, without self-loops, between listed nodes.
     Returns (node, rank).
     """
     v = nodes.select(F.col(node).alias("v")).distinct()

@@ -40,7 +40,7 @@ def repository_works_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def crossref_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Crossref version log: each (DOI, indexed time) pair once, kept across runs."""
     source = landed_table_stream(spark, data_dir, FEED_TABLES["crossref"], CROSSREF.landed_schema)
-    layout = run_feed(spark, CROSSREF, source, new_workspace(spark, "crossref_feed"))
+    layout = run_feed(spark, CROSSREF, source, new_workspace(spark, "crossref_feed"), current=False)
     return spark.read.parquet(layout.version_log)
 
 
