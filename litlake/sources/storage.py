@@ -84,9 +84,9 @@ class SnapshotTable:
         version = self.latest_version()
         if version is None:
             return None
-        return self.spark.read.parquet(self._path(version))
+        return self.spark.read.parquet(self.path(version))
 
-    def _path(self, version: int) -> str:
+    def path(self, version: int) -> str:
         return f"{self.root}/v={version:012d}"
 
     def commit(self, df: DataFrame, version: int | None = None) -> int:
@@ -94,5 +94,5 @@ class SnapshotTable:
         if version is None:
             latest = self.latest_version()
             version = 0 if latest is None else latest + 1
-        df.write.mode("overwrite").parquet(self._path(version))
+        df.write.mode("overwrite").parquet(self.path(version))
         return version

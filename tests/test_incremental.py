@@ -97,3 +97,37 @@ def test_upsert_newer_than_high_water_mark(spark):
     version = table.latest_version()
     assert not upsert_newer(table, spark.createDataFrame(second, ORG_DDL))
     assert table.latest_version() == version
+
+
+def test_incremental_merge_equals_full_merge(spark, sf001):
+    from litlake.operators.incremental import SEQUENCE_COLUMN
+    from litlake.operators.linkage import MERGED_COLUMNS, merge_works
+    from litlake.sources.storage import SnapshotTable
+    from litlake.streaming.feeds import PUBMED
+    from litlake.streaming.merged import MergedWorks
+
+    work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    tables = {"pubmed": (PUBMED, "pubmed_articles"), "crossref": (CROSSREF, "crossref_items")}
+    cuts = [None, "2022-06-01", "2024-01-01", "2025-06-01", None]
+    layouts = {}
+    merged = None
+    for i in range(len(cuts) - 1):
+        for name, (spec, table) in tables.items():
+            part = spark.read.parquet(f"{sf001}/{table}.parquet")
+            if cuts[i]:
+                part = part.filter(F.col("landed_at") >= F.lit(cuts[i]).cast("timestamp"))
+            if cuts[i + 1]:
+                part = part.filter(F.col("landed_at") < F.lit(cuts[i + 1]).cast("timestamp"))
+            part.coalesce(1).write.parquet(os.path.join(work, "in", name, f"d{i}"))
+            source = spark.readStream.schema(spec.landed_schema).parquet(os.path.join(work, "in", name, "*"))
+            layouts[name] = run_feed(spark, spec, source, os.path.join(work, name))
+        if merged is None:
+            merged = MergedWorks(spark, os.path.join(work, "linked"), layouts["pubmed"], layouts["crossref"])
+        assert merged.update()
+    assert not merged.update()
+    p = SnapshotTable(spark, layouts["pubmed"].current).read().drop(SEQUENCE_COLUMN)
+    c = SnapshotTable(spark, layouts["crossref"].current).read().drop(SEQUENCE_COLUMN)
+    full = merge_works(p, c).select(*MERGED_COLUMNS)
+    stored = merged.read().select(*MERGED_COLUMNS)
+    assert stored.count() == full.count()
+    assert stored.exceptAll(full).count() == 0
