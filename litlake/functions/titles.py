@@ -92,3 +92,14 @@ def title_key(col: Column, closing_tags: bool = False) -> Column:
 def is_linkable_title_key(key: Column) -> Column:
     """True for keys long enough to be trusted by the title pass."""
     return F.length(key) > TITLE_MATCH_MIN_EXCLUSIVE
+
+
+def title_words(col: Column) -> Column:
+    """The words behind the title key: same cleaning, split on whatever is not a letter.
+
+    Concatenating the words gives ``title_key`` of the same title.
+    """
+    text = F.substring(F.coalesce(col, F.lit("")), 1, TITLE_KEY_MAX_CHARS)
+    text = drop_stopwords(strip_tags(strip_accents(F.lower(text))))
+    spaced = F.trim(F.regexp_replace(text, r"\P{L}+", " "))
+    return F.filter(F.split(spaced, " "), lambda w: w != F.lit(""))
