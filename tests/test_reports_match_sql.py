@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from litlake.plans import catalog, harvest, ingest, monitoring, organizations
-from tests.conftest import assert_same_rows
+import os
+
+from tests.conftest import assert_same_rows, data_root, duck_over
 
 CASES = {
     "works_per_publisher": (catalog.works_per_publisher, catalog.WORKS_PER_PUBLISHER_SQL),
@@ -43,3 +45,23 @@ CASES = {
 def test_report_matches_sql(spark, sf001, duck, name):
     query, sql = CASES[name]
     assert_same_rows(query(spark, sf001), duck, sql)
+
+
+# Small copies of the tables with NULLs, repeated rows and repeated keys, when present.
+_ODD = {}
+
+# The odd tables hold Crossref rows tied on DOI, version and landing time that differ in their
+# author lists; any of them may win the current table, so reports reading authors may
+# legitimately differ from the SQL statement's own choice there.
+_TIE_SENSITIVE = {"works_per_orcid", "works_per_organization"}
+
+
+@pytest.mark.parametrize("name", sorted(set(CASES) - _TIE_SENSITIVE))
+def test_report_matches_sql_on_odd_rows(spark, name):
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables")
+    if "con" not in _ODD:
+        _ODD["con"] = duck_over(folder)
+    query, sql = CASES[name]
+    assert_same_rows(query(spark, folder), _ODD["con"], sql)
