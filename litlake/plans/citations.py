@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from litlake.functions.identifiers import doi_key
 from litlake.operators.graph import connected_components, pagerank
 from litlake.plans.catalog import _crossref, citation_edges
+from litlake.sources.storage import materialize
 
 # Size of the top-cited report.
 TOP_CITED = 100
@@ -16,11 +17,11 @@ TOP_CITED = 100
 def citation_graph(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """(nodes, edges) of the DOI citation graph: lower-cased current DOIs plus every cited key;
     distinct lower-cased (citing, cited) edges without self-loops."""
-    edges = citation_edges(spark, data_dir).select(doi_key(F.col("citing_doi")).alias("src"), F.col("cited_doi_key").alias("dst"))
+    cited_by = materialize(citation_edges(spark, data_dir).select("citing_doi", "cited_doi_key"))
+    edges = cited_by.select(doi_key(F.col("citing_doi")).alias("src"), F.col("cited_doi_key").alias("dst"))
     edges = edges.filter(F.col("src") != F.col("dst")).distinct()
     works = _crossref(spark, data_dir, ("doi",)).select(doi_key(F.col("doi")).alias("node"))
-    cited = citation_edges(spark, data_dir).select(F.col("cited_doi_key").alias("node"))
-    nodes = works.unionByName(cited).distinct()
+    nodes = works.unionByName(cited_by.select(F.col("cited_doi_key").alias("node"))).distinct()
     return nodes, edges
 
 

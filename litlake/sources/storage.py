@@ -31,6 +31,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into the shared checkpoint folder and read it from there.
+
+    For inputs that a plan consumes in several branches: without it each branch would rescan and
+    re-reduce the sources, and the lineage a lost executor must replay would include them.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def new_workspace(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, under the checkpoint folder."""
     return f"{checkpoint_root(spark)}/litlake/{name}-{uuid.uuid4().hex[:12]}"
