@@ -54,16 +54,32 @@ def crossref_works_as_of(spark: SparkSession, data_dir: str, cutoff: str = AS_OF
     return grouped.select("doi", "indexed_date", "title", "n_versions")
 
 
+def earliest_newer_landing(rows: DataFrame) -> DataFrame:
+    """Per (k, v): the earliest landing time among rows of the same key with a greater version.
+
+    A suffix minimum over each key's versions, in two levels so a key with a huge number of
+    versions is not sorted in one task: versions are grouped by calendar month (``v`` must be a
+    date or timestamp), each month's minimum is carried down over the key's months (a window over
+    at most one row per month), and within a month a window over that month's versions finishes
+    the scan.
+    """
+    per_version = rows.groupBy("k", "v").agg(F.min("landed_at").alias("first_landed"))
+    per_version = per_version.withColumn("m", F.date_trunc("month", F.col("v")))
+    per_month = per_version.groupBy("k", "m").agg(F.min("first_landed").alias("month_first"))
+    later_months = Window.partitionBy("k").orderBy(F.col("m").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    carried = per_month.select("k", "m", F.min("month_first").over(later_months).alias("after_month"))
+    later_in_month = Window.partitionBy("k", "m").orderBy(F.col("v").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    within = per_version.select("k", "m", "v", F.min("first_landed").over(later_in_month).alias("after_in_month"))
+    joined = within.join(carried, on=["k", "m"], how="inner")
+    return joined.select("k", "v", F.least("after_in_month", "after_month").alias("newer_first_landed"))
+
+
 def late_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed: rows landing after a newer version of the same key had already landed."""
     parts = []
     for feed, (key, version) in feed_keys().items():
         rows = load(spark, data_dir, FEED_TABLES[feed]).select(key.alias("k"), version.alias("v"), "landed_at")
-        per_version = rows.filter(F.col("k").isNotNull() & F.col("v").isNotNull()).groupBy("k", "v").agg(
-            F.min("landed_at").alias("first_landed")
-        )
-        newer = Window.partitionBy("k").orderBy(F.col("v").desc()).rowsBetween(Window.unboundedPreceding, -1)
-        bounds = per_version.select("k", "v", F.min("first_landed").over(newer).alias("newer_first_landed"))
+        bounds = earliest_newer_landing(rows.filter(F.col("k").isNotNull() & F.col("v").isNotNull()))
         flagged = rows.join(bounds, on=["k", "v"], how="left")
         late = F.coalesce(F.col("landed_at") > F.col("newer_first_landed"), F.lit(False))
         parts.append(flagged.agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(late).alias("n_late")).select(
