@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from litlake.functions.identifiers import doi_from_url
+from litlake.operators.relational import first_keys
 from litlake.sources.schemas import HARVEST_RESULT_KEYS
 
 Fetcher = Callable[[dict], "Mapping[str, str | None] | None"]
@@ -240,7 +241,7 @@ def harvest_pending(
     spark = works.sparkSession
     run_id = uuid.uuid4().hex
     work_dir = f"{target.rstrip('/')}/_work/run={run_id}"
-    pending_keys(works, ledger, key).orderBy(key).limit(limit).write.mode("overwrite").parquet(work_dir)
+    first_keys(pending_keys(works, ledger, key), key, limit).write.mode("overwrite").parquet(work_dir)
     todo = spark.read.parquet(work_dir)
     n = todo.count()
     tasks = max(1, min(partitions, -(-n // batch_size)))

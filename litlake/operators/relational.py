@@ -8,6 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
+from litlake.sources.storage import materialize
+
 
 def expect_or_drop(
     df: DataFrame, rules: Mapping[str, Column], observation: Observation | None = None
@@ -56,6 +58,34 @@ def limit_work(df: DataFrame, n: int, order: Sequence[Column | str]) -> DataFram
     return df.orderBy(*order).limit(n)
 
 
+def first_keys(df: DataFrame, key: str, n: int, small: int = 10_000, ranges: int | None = None) -> DataFrame:
+    """The ``n`` rows with the smallest ``key`` (distinct keys), exactly, for any ``n``.
+
+    Small caps use Spark's top-k (each task keeps its best ``n``, one task merges them). Large
+    caps would make that merge hold tasks x ``n`` rows, so instead the keys are range-partitioned,
+    each range is counted (one number per range reaches the driver), whole ranges below the
+    boundary are kept as they are and only the boundary range is sorted and cut.
+    """
+    if n <= small:
+        return limit_work(df, n, [F.col(key)])
+    spark = df.sparkSession
+    parts = ranges or max(1, spark.sparkContext.defaultParallelism * 4)
+    ranged = df.repartitionByRange(parts, F.col(key)).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(ranged)
+    counts = sorted((r["_range"], r["n"]) for r in ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("n")).collect())
+    taken, boundary, rest = 0, None, 0
+    for rng, cnt in counts:
+        if taken + cnt >= n:
+            boundary, rest = rng, n - taken
+            break
+        taken += cnt
+    if boundary is None:
+        return ranged.drop("_range")
+    below = ranged.filter(F.col("_range") < boundary)
+    edge = limit_work(ranged.filter(F.col("_range") == boundary), rest, [F.col(key)])
+    return below.unionByName(edge).drop("_range")
+
+
 def seeded_sample(df: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     """``n`` distinct rows chosen uniformly without replacement, reproducibly.
 

@@ -130,3 +130,14 @@ def test_url_host_and_orcid(spark):
     assert _one(spark, orcid_id(F.col("o")), [("https://orcid.org/0000-0002-1825-009x",), ("0000-0001",)], "o string") == [
         "0000-0002-1825-009X", "0000-0001"
     ]
+
+
+def test_first_keys_exact_for_large_caps(spark, sf001):
+    from litlake.operators.relational import first_keys
+
+    dois = spark.read.parquet(f"{sf001}/crossref_items.parquet").select("doi").filter("doi is not null").distinct()
+    want = [r.doi for r in dois.orderBy("doi").limit(300).collect()]
+    got = sorted(r.doi for r in first_keys(dois, "doi", 300, small=10, ranges=16).collect())
+    assert got == want
+    everything = first_keys(dois, "doi", 10**6, small=10, ranges=16).count()
+    assert everything == dois.count()
