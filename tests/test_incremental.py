@@ -70,6 +70,12 @@ def test_stream_in_runs_equals_batch(spark, sf001):
     assert streamed.count() == batch.count() == items.select("doi").filter("doi is not null").distinct().count()
     diff = streamed.select(*CROSSREF_WORK_COLUMNS).exceptAll(batch.select(*CROSSREF_WORK_COLUMNS))
     assert diff.count() == 0
+    from litlake.plans.monitoring import count_rule_breaks, validation_rules
+    from litlake.streaming.feeds import rule_counts
+
+    loaded = {r.rule: r.n_rows for r in rule_counts(spark, layout).collect()}
+    whole = {r.rule: r.n_rows for r in count_rule_breaks(items, validation_rules()["crossref"]).collect()}
+    assert loaded == whole
 
 
 ORG_DDL = (
