@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from litlake.operators.incremental import latest_by_key
+from litlake.operators.relational import expect_or_drop
 from litlake.plans.feeds import (
     CROSSREF_WORK_COLUMNS,
     PUBMED_WORK_COLUMNS,
@@ -36,6 +37,7 @@ def _current(
     version: str,
     columns: Sequence[str],
     extra: dict | None = None,
+    observation: Observation | None = None,
 ) -> DataFrame:
     exprs = {**exprs, **(extra or {})}
     columns = list(columns) + [c for c in (extra or {}) if c not in columns]
@@ -45,18 +47,23 @@ def _current(
         *[exprs[c].alias(c) for c in wanted],
         exprs[version].alias("_version"),
         F.col("landed_at").alias("_landed_at"),
-    ).filter(F.col(key).isNotNull())
+    )
+    flat = expect_or_drop(flat, {f"valid_{key}": F.col(key).isNotNull()}, observation)
     latest = latest_by_key(flat, [key], ["_version", "_landed_at"], payload=wanted)
     return latest.select(*columns) if key in columns else latest.select(key, *wanted)
 
 
-def crossref_works(items: DataFrame, columns: Sequence[str] = CROSSREF_WORK_COLUMNS, extra: dict | None = None) -> DataFrame:
+def crossref_works(
+    items: DataFrame, columns: Sequence[str] = CROSSREF_WORK_COLUMNS, extra: dict | None = None,
+    observation: Observation | None = None,
+) -> DataFrame:
     """One row per exact DOI: the item with the greatest indexed time (NULL lowest).
 
     Ties on the indexed time go to the latest landed row, then to a payload hash. ``extra`` maps
-    further output names to expressions over the landed item (raw fields the table drops).
+    further output names to expressions over the landed item (raw fields the table drops). Rows
+    with a NULL DOI are dropped; pass an ``observation`` to count them (``failed_valid_doi``).
     """
-    return _current(items, crossref_work_columns(), "doi", "indexed_date", columns, extra)
+    return _current(items, crossref_work_columns(), "doi", "indexed_date", columns, extra, observation)
 
 
 def pubmed_works(articles: DataFrame, columns: Sequence[str] = PUBMED_WORK_COLUMNS, extra: dict | None = None) -> DataFrame:
