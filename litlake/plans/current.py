@@ -42,13 +42,14 @@ def _current(
     exprs = {**exprs, **(extra or {})}
     columns = list(columns) + [c for c in (extra or {}) if c not in columns]
     wanted = [c for c in columns if c != key]
-    flat = landed.select(
+    # The key rule is applied to the landed rows, before the projection, so it reaches the scan.
+    valid = expect_or_drop(landed, {f"valid_{key}": exprs[key].isNotNull()}, observation)
+    flat = valid.select(
         exprs[key].alias(key),
         *[exprs[c].alias(c) for c in wanted],
         exprs[version].alias("_version"),
         F.col("landed_at").alias("_landed_at"),
     )
-    flat = expect_or_drop(flat, {f"valid_{key}": F.col(key).isNotNull()}, observation)
     latest = latest_by_key(flat, [key], ["_version", "_landed_at"], payload=wanted)
     return latest.select(*columns) if key in columns else latest.select(key, *wanted)
 
