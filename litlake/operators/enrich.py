@@ -43,9 +43,23 @@ def harvested_dois(ledger: DataFrame) -> DataFrame:
     return recovered.groupBy("doi").agg(F.count(F.lit(1)).alias("n_rows"))
 
 
-def pending_keys(works: DataFrame, ledger: DataFrame, key: str = "doi") -> DataFrame:
-    """Rows of ``works`` whose key has no ledger row of exactly equal key; failures count as done."""
+def failed_last(ledger: DataFrame, key: str = "doi") -> DataFrame:
+    """Keys whose latest attempt failed (any row at their greatest ``last_harvested`` has an error)."""
+    last = ledger.filter(F.col(key).isNotNull()).groupBy(key).agg(
+        F.max(F.struct("last_harvested", F.col("error").isNotNull().alias("failed"))).alias("last")
+    )
+    return last.filter(F.col("last.failed")).select(key)
+
+
+def pending_keys(works: DataFrame, ledger: DataFrame, key: str = "doi", retry_failed: bool = False) -> DataFrame:
+    """Rows of ``works`` whose key has no ledger row of exactly equal key.
+
+    A recorded failure counts as done, unless ``retry_failed``: then keys whose latest attempt
+    failed are pending again.
+    """
     done = ledger.select(key).filter(F.col(key).isNotNull())
+    if retry_failed:
+        done = done.join(failed_last(ledger, key), on=key, how="left_anti")
     return works.join(done, on=key, how="left_anti")
 
 
@@ -226,6 +240,7 @@ def harvest_pending(
     batch_size: int = DEFAULT_BATCH_SIZE,
     partitions: int = DEFAULT_PARTITIONS,
     concurrency: int = DEFAULT_BATCH_SIZE,
+    retry_failed: bool = False,
 ) -> str:
     """The incremental harvest: pending keys, first ``limit`` in key order, fetch, one append.
 
@@ -241,7 +256,7 @@ def harvest_pending(
     spark = works.sparkSession
     run_id = uuid.uuid4().hex
     work_dir = f"{target.rstrip('/')}/_work/run={run_id}"
-    first_keys(pending_keys(works, ledger, key), key, limit).write.mode("overwrite").parquet(work_dir)
+    first_keys(pending_keys(works, ledger, key, retry_failed), key, limit).write.mode("overwrite").parquet(work_dir)
     todo = spark.read.parquet(work_dir)
     n = todo.count()
     tasks = max(1, min(partitions, -(-n // batch_size)))

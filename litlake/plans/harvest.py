@@ -105,6 +105,11 @@ def harvest_retry_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     return grouped.filter(F.col("last.failed")).select("doi", F.col("last.last_harvested").alias("last_attempt"), "n_attempts")
 
 
+def retry_pending(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current Crossref DOIs an opt-in retry run would fetch: never tried, or last attempt failed."""
+    return pending_keys(current_dois(spark, data_dir), ledger(spark, data_dir), "doi", retry_failed=True)
+
+
 def harvest_soft_block_by_host(spark: SparkSession, data_dir: str) -> DataFrame:
     """Soft-block rate per resolved landing-page host."""
     rows = ledger(spark, data_dir).filter(F.col("resolved_url").contains("://"))

@@ -74,3 +74,15 @@ def test_latest_by_key_is_order_independent_and_whole(spark):
     assert first == second
     assert first["k"][0] == 3 and first["k"][1] in ("b", "c") and first["j"] == (None, "e")
     assert distinct_versions(df, ["key", "v"]).count() == 4
+
+
+def test_retry_failed_makes_failed_keys_pending_again(spark, sf001):
+    from litlake.operators.enrich import pending_keys
+    from litlake.plans.harvest import current_dois, harvest_retry_candidates, ledger
+
+    works, done = current_dois(spark, sf001), ledger(spark, sf001)
+    plain = pending_keys(works, done, "doi")
+    retry = pending_keys(works, done, "doi", retry_failed=True)
+    failed = harvest_retry_candidates(spark, sf001).select("doi").join(works, "doi", "left_semi")
+    assert retry.count() == plain.count() + failed.count()
+    assert retry.exceptAll(plain.unionByName(failed)).count() == 0
