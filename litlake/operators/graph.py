@@ -1,7 +1,8 @@
 """Iterative graph computations as rounds of joins and aggregates.
 
 Each round is an ordinary distributed join plus aggregate; the driver only reads one small
-aggregate per round to decide whether to stop. The state of every round is checkpointed to the
+aggregate per round to decide whether to stop, observed while the round is written (no extra
+job). The state of every round is checkpointed to the
 session's checkpoint folder, which cuts the lineage (so plans do not grow with the number of
 rounds) and lets a lost executor recover from the last round instead of from the first.
 
@@ -11,7 +12,7 @@ Hubs (a node with a large share of all edges) are handled by the aggregates comb
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from litlake.sources.storage import materialize as _checkpointed
@@ -34,8 +35,9 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
             frontier[src].alias(src), e["_to"].alias(dst)
         ).distinct()
         fresh = step.join(closure.select(src, dst), on=[src, dst], how="left_anti").withColumn("depth", F.lit(depth))
-        fresh = _checkpointed(fresh)
-        if fresh.isEmpty():
+        seen = Observation(f"closure-{depth}")
+        fresh = _checkpointed(fresh.observe(seen, F.count(F.lit(1)).alias("n")))
+        if seen.get["n"] == 0:
             break
         closure = _checkpointed(closure.unionByName(fresh))
         frontier = fresh
@@ -78,11 +80,13 @@ def pagerank(
             (F.lit(base) + F.lit(damping) * F.coalesce("inflow", F.lit(0.0))).alias("rank"),
             F.col("rank").alias("prev"),
         )
-        nxt = _checkpointed(nxt)
-        stats = nxt.agg(
+        round_stats = Observation(f"pagerank-{id(nxt)}")
+        nxt = _checkpointed(nxt.observe(
+            round_stats,
             F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("rank")).alias("moved"),
             F.sum(F.when(F.col("deg") == 0, F.col("rank")).otherwise(F.lit(0.0))).alias("dangling"),
-        ).first()
+        ))
+        stats = round_stats.get
         state = nxt.drop("prev")
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is not None and stats["moved"] < tolerance:
@@ -112,8 +116,9 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
         jumped = relaxed.join(hop, on="label", how="left").select(
             "v", F.least("label", F.coalesce("hop", F.col("label"))).alias("label"), "prev"
         )
-        jumped = _checkpointed(jumped)
-        changed = jumped.filter(F.col("label") != F.col("prev")).limit(1).count()
+        moved = Observation(f"components-{id(jumped)}")
+        jumped = _checkpointed(jumped.observe(moved, F.count_if(F.col("label") != F.col("prev")).alias("changed")))
+        changed = moved.get["changed"]
         labels = jumped.drop("prev")
         if changed == 0:
             break

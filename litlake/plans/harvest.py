@@ -142,16 +142,26 @@ def run_pending_harvest(
     return spark.read.parquet(run_dir)
 
 
+# Fewest tasks of the per-row fetch, and rows per task beyond that.
+MIN_FETCH_TASKS = 30
+ROWS_PER_FETCH_TASK = 50_000
+
+
 def harvest_content(spark: SparkSession, works: DataFrame, make_fetcher: FetcherFactory) -> DataFrame:
     """Fetch every row of ``works`` once over many tasks and expand the result map into columns.
 
-    The table is written once; a failed fetch leaves every result column NULL.
+    The work list is written first (a lost executor then re-fetches only its own rows) and sized:
+    at least 30 tasks, more as the list grows. The table is written once; a failed fetch leaves
+    every result column NULL.
     """
-    fetched = enrich_rows(works, "doi", make_fetcher)
-    expanded = map_to_columns(fetched.select(F.col("doi").alias("DOI"), "result"), "result", HARVEST_RESULT_KEYS)
     target = new_workspace(spark, "harvested_content")
-    expanded.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    works.write.mode("overwrite").parquet(f"{target}/_work")
+    todo = spark.read.parquet(f"{target}/_work")
+    tasks = max(MIN_FETCH_TASKS, -(-todo.count() // ROWS_PER_FETCH_TASK))
+    fetched = enrich_rows(todo, "doi", make_fetcher, partitions=tasks)
+    expanded = map_to_columns(fetched.select(F.col("doi").alias("DOI"), "result"), "result", HARVEST_RESULT_KEYS)
+    expanded.write.mode("overwrite").parquet(f"{target}/content")
+    return spark.read.parquet(f"{target}/content")
 
 
 
