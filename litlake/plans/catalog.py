@@ -250,3 +250,31 @@ pi AS (SELECT issn, count(DISTINCT pmid) AS n_pubmed FROM (
 SELECT coalesce(ci.issn, pi.issn) AS issn, coalesce(n_crossref, 0) AS n_crossref, coalesce(n_pubmed, 0) AS n_pubmed
 FROM ci FULL OUTER JOIN pi ON ci.issn = pi.issn
 """
+
+
+def reference_resolution_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per citing publisher: reference elements, those carrying a DOI, and those whose DOI Crossref holds.
+
+    A measure of how well each publisher's reference lists can be turned into citation edges.
+    """
+    works = _crossref(spark, data_dir, ("doi", "publisher", "references"))
+    refs = works.select("publisher", F.explode("references").alias("r")).select(
+        "publisher", doi_key(F.col("r.doi")).alias("cited_doi_key")
+    )
+    held = _crossref(spark, data_dir, ("doi",)).select(doi_key(F.col("doi")).alias("cited_doi_key")).distinct()
+    held = held.withColumn("held", F.lit(True))
+    joined = refs.join(held, on="cited_doi_key", how="left")
+    return joined.groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("n_references"),
+        F.count("cited_doi_key").alias("n_with_doi"),
+        F.count_if(F.coalesce("held", F.lit(False))).alias("n_in_crossref"),
+    )
+
+
+REFERENCE_RESOLUTION_BY_PUBLISHER_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL}),
+refs AS (SELECT publisher, lower(unnest(reference).doi) AS k FROM cur),
+held AS (SELECT DISTINCT lower(doi) AS k FROM cur)
+SELECT publisher, count(*) AS n_references, count(refs.k) AS n_with_doi, count(held.k) AS n_in_crossref
+FROM refs LEFT JOIN held ON refs.k = held.k GROUP BY publisher
+"""

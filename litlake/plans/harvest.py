@@ -224,3 +224,31 @@ SELECT content_type, n, v[CAST(ceil(0.5 * n) AS BIGINT)] AS p50, v[CAST(ceil(0.9
        v[CAST(ceil(0.99 * n) AS BIGINT)] AS p99
 FROM g
 """
+
+
+def harvest_coverage_by_publisher(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per Crossref publisher: current DOIs, DOIs ever attempted, and DOIs whose latest attempt succeeded.
+
+    Shows where the next harvest runs should go. The ledger is reduced to one latest state per
+    DOI before it meets the works, so a DOI fetched many times weighs once.
+    """
+    works = crossref_works(load(spark, data_dir, "crossref_items"), ("doi", "publisher"))
+    rows = ledger(spark, data_dir).filter(F.col("doi").isNotNull())
+    latest = rows.groupBy("doi").agg(
+        F.max(F.struct("last_harvested", F.col("error").isNull().alias("ok"))).alias("last")
+    ).select("doi", F.lit(True).alias("attempted"), F.col("last.ok").alias("ok"))
+    joined = works.join(latest, on="doi", how="left")
+    return joined.groupBy("publisher").agg(
+        F.count(F.lit(1)).alias("n_works"),
+        F.count_if(F.coalesce("attempted", F.lit(False))).alias("n_attempted"),
+        F.count_if(F.coalesce("ok", F.lit(False))).alias("n_harvested"),
+    )
+
+
+HARVEST_COVERAGE_BY_PUBLISHER_SQL = f"""
+WITH cur AS ({_CUR}),
+last AS (SELECT doi, max(last_harvested) AS t FROM harvest_ledger WHERE doi IS NOT NULL GROUP BY doi),
+state AS (SELECT l.doi, bool_or(h.error IS NULL) AS ok FROM last l JOIN harvest_ledger h ON h.doi = l.doi AND h.last_harvested = l.t GROUP BY l.doi)
+SELECT publisher, count(*) AS n_works, count(s.doi) AS n_attempted, count(*) FILTER (WHERE s.ok) AS n_harvested
+FROM cur LEFT JOIN state s USING (doi) GROUP BY publisher
+"""

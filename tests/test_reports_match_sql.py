@@ -38,6 +38,8 @@ CASES = {
     "doaj_subject_counts": (monitoring.doaj_subject_counts, monitoring.DOAJ_SUBJECT_COUNTS_SQL),
     "landing_daily_counts": (ingest.landing_daily_counts, ingest.LANDING_DAILY_COUNTS_SQL),
     "doaj_articles_job": (ingest.doaj_articles_job, ingest.DOAJ_ARTICLES_JOB_SQL),
+    "harvest_coverage_by_publisher": (harvest.harvest_coverage_by_publisher, harvest.HARVEST_COVERAGE_BY_PUBLISHER_SQL),
+    "reference_resolution_by_publisher": (catalog.reference_resolution_by_publisher, catalog.REFERENCE_RESOLUTION_BY_PUBLISHER_SQL),
 }
 
 
@@ -51,9 +53,9 @@ def test_report_matches_sql(spark, sf001, duck, name):
 _ODD = {}
 
 # The odd tables hold Crossref rows tied on DOI, version and landing time that differ in their
-# author lists; any of them may win the current table, so reports reading authors may
-# legitimately differ from the SQL statement's own choice there.
-_TIE_SENSITIVE = {"works_per_orcid", "works_per_organization"}
+# author lists or publisher; any of them may win the current table, so reports reading those
+# fields may legitimately differ from the SQL statement's own choice there.
+_TIE_SENSITIVE = {"works_per_orcid", "works_per_organization", "harvest_coverage_by_publisher"}
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - _TIE_SENSITIVE))
