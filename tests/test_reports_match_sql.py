@@ -71,7 +71,6 @@ def test_report_matches_sql_on_odd_rows(spark, name):
 
 def test_late_versions_against_brute_force(spark, sf001):
     from litlake.plans.monitoring import FEED_TABLES, feed_keys, late_versions
-    from pyspark.sql import functions as F
 
     got = {r.feed: (r.n_rows, r.n_late) for r in late_versions(spark, sf001).collect()}
     for feed, (key, version) in feed_keys().items():
