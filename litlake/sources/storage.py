@@ -79,16 +79,13 @@ class SnapshotTable:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _versions(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("v=") and exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name[2:]))
-        return sorted(out)
-
     def latest_version(self) -> int | None:
-        versions = self._versions()
-        return versions[-1] if versions else None
+        """The newest committed version: folders are checked from the newest down."""
+        names = sorted((n for n in list_dirs(self.spark, self.root) if n.startswith("v=")), reverse=True)
+        for name in names:
+            if exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
+                return int(name[2:])
+        return None
 
     def read(self) -> DataFrame | None:
         version = self.latest_version()
