@@ -62,14 +62,30 @@ def pagerank(
     ``tolerance * d / (1 - d)`` relative (about 6e-5 with the defaults). ``edges`` must be distinct, without self-loops, between listed nodes.
     Returns (node, rank).
     """
+    spark = nodes.sparkSession
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = nodes.select(F.col(node).alias("v")).distinct()
     n = v.count()
     if n == 0:
         return v.select(F.col("v").alias(node), F.lit(0.0).alias("rank"))
+    # Links are hash-partitioned by source and the rank state by node, once, with the same
+    # partition count; checkpoints keep that partitioning, so every round joins the links where
+    # they lie and only the per-node sums move. Adaptive execution would hide that partitioning
+    # from the next round's plan, so it is paused for the loop: each round's one shuffle is a
+    # map-side-combined sum, which needs no skew handling.
+    adaptive = spark.conf.get("spark.sql.adaptive.enabled")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return _pagerank_rounds(v, n, edges, node, src, dst, damping, tolerance, max_rounds, parts)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
+def _pagerank_rounds(v, n, edges, node, src, dst, damping, tolerance, max_rounds, parts) -> DataFrame:
     out_deg = edges.groupBy(F.col(src).alias("v")).agg(F.count(F.lit(1)).alias("deg"))
     state = v.join(out_deg, on="v", how="left").select("v", F.coalesce("deg", F.lit(0)).alias("deg"), F.lit(1.0 / n).alias("rank"))
-    state = _checkpointed(state)
-    links = _checkpointed(edges.select(F.col(src).alias("u"), F.col(dst).alias("w")))
+    state = _checkpointed(state.repartition(parts, "v"))
+    links = _checkpointed(edges.select(F.col(src).alias("u"), F.col(dst).alias("w")).repartition(parts, "u"))
     dangling = state.filter(F.col("deg") == 0).agg(F.sum("rank")).first()[0] or 0.0
     for _ in range(max_rounds):
         share = state.filter(F.col("deg") > 0).select(F.col("v").alias("u"), (F.col("rank") / F.col("deg")).alias("share"))
