@@ -86,3 +86,17 @@ def test_retry_failed_makes_failed_keys_pending_again(spark, sf001):
     failed = harvest_retry_candidates(spark, sf001).select("doi").join(works, "doi", "left_semi")
     assert retry.count() == plain.count() + failed.count()
     assert retry.exceptAll(plain.unionByName(failed)).count() == 0
+
+
+def test_folding_the_same_changes_twice_changes_nothing(spark):
+    from litlake.operators.incremental import reduce_latest
+
+    rows = [("k", 1, "a"), ("k", 3, "b"), ("j", 2, "c")]
+    df = spark.createDataFrame(rows, "key string, v int, payload string")
+    changes = latest_by_key(df, ["key"], ["v"], keep_sequence=True)
+    once = reduce_latest(None, changes, ["key"])
+    twice = reduce_latest(once, changes, ["key"])
+    assert sorted(once.collect()) == sorted(twice.collect())
+    later = latest_by_key(spark.createDataFrame([("k", 2, "z"), ("j", 5, "y")], "key string, v int, payload string"), ["key"], ["v"], keep_sequence=True)
+    folded = {r.key: (r.v, r.payload) for r in reduce_latest(twice, later, ["key"]).collect()}
+    assert folded == {"k": (3, "b"), "j": (5, "y")}
