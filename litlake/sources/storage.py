@@ -66,6 +66,47 @@ def list_dirs(spark: SparkSession, path: str) -> list[str]:
     return sorted(s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory())
 
 
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small text file (replacing it) through Hadoop's file system."""
+    fs, jpath = _fs(spark, path)
+    out = fs.create(jpath, True)
+    try:
+        out.write(bytearray(text.encode("utf-8")))
+    finally:
+        out.close()
+
+
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """A small text file's content, or None when it does not exist."""
+    fs, jpath = _fs(spark, path)
+    if not fs.exists(jpath):
+        return None
+    stream = fs.open(jpath)
+    try:
+        jvm = spark.sparkContext._jvm
+        return jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+    finally:
+        stream.close()
+
+
+TABLE_PROPERTIES_FILE = "_table.json"
+
+
+def describe_table(spark: SparkSession, root: str, description: str, tier: str) -> None:
+    """Record a table's description and tier beside its data (Parquet readers skip the file)."""
+    import json
+
+    write_text(spark, f"{root.rstrip('/')}/{TABLE_PROPERTIES_FILE}", json.dumps({"description": description, "tier": tier}))
+
+
+def table_properties(spark: SparkSession, root: str) -> dict:
+    """A table's recorded description and tier ({} when none was recorded)."""
+    import json
+
+    text = read_text(spark, f"{root.rstrip('/')}/{TABLE_PROPERTIES_FILE}")
+    return json.loads(text) if text else {}
+
+
 class SnapshotTable:
     """A Parquet table replaced by writing whole new versions beside the old ones.
 

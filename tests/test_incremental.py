@@ -42,6 +42,10 @@ def test_version_log_and_current_across_runs(spark):
     layout = run_feed(spark, CROSSREF, _stream(spark, source), root)
     log = spark.read.parquet(layout.version_log)
     assert log.count() == 4
+    from litlake.sources.storage import table_properties
+
+    assert table_properties(spark, layout.current)["tier"] == "silver"
+    assert table_properties(spark, layout.landing)["tier"] == "bronze"
     assert "landed_at" not in log.columns
     current = read_current(spark, layout, CROSSREF)
     got = sorted((r.doi, r.indexed_date) for r in current.collect())
