@@ -95,11 +95,11 @@ def is_linkable_title_key(key: Column) -> Column:
 
 
 def title_words(col: Column) -> Column:
-    """The words behind the title key: same cleaning, split on whatever is not a letter.
+    """The words of a whole title: the title key's cleaning, split on whatever is not a letter.
 
-    Concatenating the words gives ``title_key`` of the same title.
+    For titles of up to 500 characters, concatenating the words gives ``title_key``; longer
+    titles keep all their words (the key itself is defined on the first 500 characters).
     """
-    text = F.substring(F.coalesce(col, F.lit("")), 1, TITLE_KEY_MAX_CHARS)
-    text = drop_stopwords(strip_tags(strip_accents(F.lower(text))))
+    text = drop_stopwords(strip_tags(strip_accents(F.lower(F.coalesce(col, F.lit(""))))))
     spaced = F.trim(F.regexp_replace(text, r"\P{L}+", " "))
     return F.filter(F.split(spaced, " "), lambda w: w != F.lit(""))
