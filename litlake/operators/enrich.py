@@ -12,7 +12,6 @@ once, in a single write, and nothing else re-triggers the fetch.
 
 from __future__ import annotations
 
-import traceback
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
@@ -87,7 +86,7 @@ def _fetch_one(fetch: Fetcher, row: dict) -> tuple[dict | None, str | None]:
     try:
         result = fetch(row)
     except Exception as exc:
-        return None, f"{type(exc).__name__}: {exc}".strip() or traceback.format_exc(limit=1)
+        return None, f"{type(exc).__name__}: {exc}"
     if result is None:
         return None, "fetch returned no result"
     return {str(k): (None if v is None else str(v)) for k, v in result.items()}, None
@@ -265,9 +264,3 @@ def harvest_pending(
     result_to_ledger(fetched, key).write.mode("overwrite").parquet(run_dir)
     return run_dir
 
-
-__all__ = [
-    "HARVEST_RESULT_KEYS", "batch_keys", "enrich_batches", "enrich_rows", "explode_result_map",
-    "harvest_pending", "harvest_stats", "harvested_dois", "key_batches", "map_to_columns",
-    "pending_keys", "result_to_ledger",
-]
