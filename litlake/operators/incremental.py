@@ -62,11 +62,19 @@ def latest_by_key(
 def reduce_latest(current: DataFrame | None, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Fold already-sequenced changes into a current table; both carry ``_sequence``.
 
-    Idempotent: folding the same changes twice gives the same table, so replayed micro-batches
-    are harmless.
+    Only keys present in ``changes`` can change: the other rows are kept as they are (an anti
+    join on the changed keys, which Spark broadcasts when their measured size allows, so the
+    table itself is not shuffled), and only the touched keys are reduced again. Idempotent:
+    folding the same changes twice gives the same table, so replayed micro-batches are harmless.
     """
-    combined = changes if current is None else current.unionByName(changes)
-    return latest_by_key(combined, keys, [], payload=[c for c in changes.columns if c not in keys and c != SEQUENCE_COLUMN], keep_sequence=True)
+    keys = list(keys)
+    payload = [c for c in changes.columns if c not in keys and c != SEQUENCE_COLUMN]
+    if current is None:
+        return latest_by_key(changes, keys, [], payload=payload, keep_sequence=True)
+    changed = changes.select(*keys)
+    untouched = current.join(changed, on=keys, how="left_anti")
+    touched = current.join(changed, on=keys, how="left_semi").unionByName(changes)
+    return untouched.unionByName(latest_by_key(touched, keys, [], payload=payload, keep_sequence=True))
 
 
 def distinct_versions(df: DataFrame, keys: Sequence[str]) -> DataFrame:
