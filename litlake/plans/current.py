@@ -111,3 +111,23 @@ SELECT * EXCLUDE (_rank) FROM (
   FROM pubmed_articles WHERE MedlineCitation.PMID._VALUE IS NOT NULL)
 WHERE _rank = 1
 """
+
+# Repository records: datestamp read by the OAI rule, the latest per identifier.
+CURRENT_REPOSITORY_SQL = r"""
+SELECT * EXCLUDE (_rank) FROM (
+  SELECT *,
+    header.identifier AS identifier,
+    CASE WHEN regexp_full_match(header.datestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+           THEN try_strptime(header.datestamp || ' 00:00:00', '%Y-%m-%d %H:%M:%S')
+         WHEN regexp_full_match(header.datestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?')
+           THEN try_strptime(replace(replace(header.datestamp, 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S')
+    END AS updated_date,
+    lower(CASE WHEN starts_with(header.identifier, 'oai:') THEN split_part(header.identifier, ':', 2)
+               ELSE split_part(header.identifier, ':', 1) END) AS repository,
+    substr(lower(regexp_replace(
+      list_filter(metadata.dc.identifier, lambda x: regexp_matches(x, '^(?i)(doi:|https://doi\.org/)'))[1],
+      '^(?i)(doi:|https://doi\.org/)', '')), 1, 1000) AS doi,
+    row_number() OVER (PARTITION BY header.identifier ORDER BY updated_date DESC NULLS LAST, landed_at DESC) AS _rank
+  FROM oai_records WHERE header.identifier IS NOT NULL)
+WHERE _rank = 1
+"""

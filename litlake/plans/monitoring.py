@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from litlake.functions.dates import date_from_parts, datestamp_timestamp
 from litlake.functions.identifiers import doaj_doi, doi_key
 from litlake.functions.nested import first_element
-from litlake.plans.current import crossref_works, load, pubmed_works, repository_works
+from litlake.plans.current import CURRENT_CROSSREF_SQL, CURRENT_REPOSITORY_SQL, crossref_works, load, pubmed_works, repository_works
 from litlake.plans.feeds import pubmed_pmid, pubmed_updated_date
 
 # Landing time up to which the Crossref table is reconstructed by ``crossref_works_as_of``.
@@ -330,3 +330,26 @@ WITH s AS (SELECT header.identifier AS id, unnest(metadata."oai_dc:dc"."dc:subje
            FROM doaj_records WHERE header.identifier IS NOT NULL)
 SELECT subject, count(DISTINCT id) AS n_articles FROM s GROUP BY subject
 """
+
+REPOSITORY_RECORD_COUNTS_SQL = f"""
+WITH cur AS ({CURRENT_REPOSITORY_SQL}),
+dated AS (SELECT repository, doi, metadata.dc.date[1] AS d FROM cur)
+SELECT repository, count(*) AS n_works, count(doi) AS n_with_doi,
+       count(*) FILTER (WHERE (regexp_full_match(d, '[0-9]{{4}}') AND try_strptime(d || '-01-01', '%Y-%m-%d') IS NOT NULL)
+                           OR (regexp_full_match(d, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(d, '%Y-%m-%d') IS NOT NULL)) AS n_with_date
+FROM dated GROUP BY repository
+"""
+
+REPOSITORY_CROSSREF_DOI_LINKS_SQL = f"""
+WITH r AS ({CURRENT_REPOSITORY_SQL}), c AS ({CURRENT_CROSSREF_SQL})
+SELECT r.identifier, r.repository, c.doi FROM r JOIN c ON r.doi = lower(c.doi) WHERE r.doi IS NOT NULL
+"""
+
+LANGUAGE_DISTRIBUTION_SQL = f"""
+WITH c AS ({CURRENT_CROSSREF_SQL}), r AS ({CURRENT_REPOSITORY_SQL}),
+v AS (
+  SELECT 'crossref' AS source, language FROM c
+  UNION ALL SELECT 'repository', metadata.dc.language FROM r
+  UNION ALL SELECT 'doaj', unnest(metadata."oai_dc:dc"."dc:language") FROM doaj_records)
+SELECT source, lower(regexp_replace(language, '^\\s+|\\s+$', '', 'g')) AS language, count(*) AS n FROM v GROUP BY ALL
+"""

@@ -39,6 +39,9 @@ CASES = {
     "landing_daily_counts": (ingest.landing_daily_counts, ingest.LANDING_DAILY_COUNTS_SQL),
     "doaj_articles_job": (ingest.doaj_articles_job, ingest.DOAJ_ARTICLES_JOB_SQL),
     "harvest_coverage_by_publisher": (harvest.harvest_coverage_by_publisher, harvest.HARVEST_COVERAGE_BY_PUBLISHER_SQL),
+    "repository_record_counts": (monitoring.repository_record_counts, monitoring.REPOSITORY_RECORD_COUNTS_SQL),
+    "repository_crossref_doi_links": (monitoring.repository_crossref_doi_links, monitoring.REPOSITORY_CROSSREF_DOI_LINKS_SQL),
+    "language_distribution": (monitoring.language_distribution, monitoring.LANGUAGE_DISTRIBUTION_SQL),
     "reference_resolution_by_publisher": (catalog.reference_resolution_by_publisher, catalog.REFERENCE_RESOLUTION_BY_PUBLISHER_SQL),
 }
 
