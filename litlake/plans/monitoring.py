@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from litlake.functions.dates import date_from_parts, datestamp_timestamp
 from litlake.functions.identifiers import doaj_doi, doi_key
 from litlake.functions.nested import first_element
-from litlake.plans.current import CURRENT_CROSSREF_SQL, CURRENT_REPOSITORY_SQL, crossref_works, load, pubmed_works, repository_works
+from litlake.plans.current import CURRENT_CROSSREF_SQL, CURRENT_PUBMED_SQL, CURRENT_REPOSITORY_SQL, crossref_works, load, pubmed_works, repository_works
 from litlake.plans.feeds import pubmed_pmid, pubmed_updated_date
 
 # Landing time up to which the Crossref table is reconstructed by ``crossref_works_as_of``.
@@ -353,3 +353,41 @@ v AS (
   UNION ALL SELECT 'doaj', unnest(metadata."oai_dc:dc"."dc:language") FROM doaj_records)
 SELECT source, lower(regexp_replace(language, '^\\s+|\\s+$', '', 'g')) AS language, count(*) AS n FROM v GROUP BY ALL
 """
+
+PUBMED_PUBLICATION_TYPE_COUNTS_SQL = f"""
+WITH p AS ({CURRENT_PUBMED_SQL}),
+t AS (SELECT pmid, unnest(MedlineCitation.Article.PublicationTypeList.PublicationType) AS x FROM p)
+SELECT x._VALUE AS publication_type, x._UI AS ui, count(DISTINCT pmid) AS n_works FROM t
+WHERE x._VALUE IS NOT NULL GROUP BY ALL
+"""
+
+# PubMed date parts read by the feed's rule: missing trailing parts are 1, a day without a month
+# is read as the month, a NULL year or a month name gives NULL.
+_PUB_DATE_SQL = """try_cast(CASE
+  WHEN d.Year IS NULL THEN NULL
+  WHEN d.Month IS NULL AND d.Day IS NULL THEN d.Year || '-01-01'
+  WHEN d.Month IS NULL THEN d.Year || '-' || d.Day || '-01'
+  WHEN d.Day IS NULL THEN d.Year || '-' || d.Month || '-01'
+  ELSE d.Year || '-' || d.Month || '-' || d.Day END AS DATE)"""
+
+FEED_VALIDATION_REPORT_SQL = f"""
+WITH c AS (SELECT * FROM crossref_items),
+p AS (SELECT MedlineCitation.PMID._VALUE AS pmid, MedlineCitation.Article.ArticleTitle AS title,
+             MedlineCitation.DateRevised AS r, MedlineCitation.Article.Journal.JournalIssue.PubDate AS d FROM pubmed_articles),
+o AS (SELECT header.identifier AS id, header.datestamp AS ds FROM oai_records)
+SELECT 'crossref' AS feed, 'null_doi' AS rule, count(*) FILTER (WHERE doi IS NULL) AS n_rows FROM c
+UNION ALL SELECT 'crossref', 'doi_not_10', count(*) FILTER (WHERE NOT starts_with(doi, '10.')) FROM c
+UNION ALL SELECT 'crossref', 'doi_untrimmed', count(*) FILTER (WHERE doi <> regexp_replace(doi, '^\\s+|\\s+$', '', 'g')) FROM c
+UNION ALL SELECT 'crossref', 'no_title', count(*) FILTER (WHERE title IS NULL OR len(title) = 0) FROM c
+UNION ALL SELECT 'crossref', 'null_version', count(*) FILTER (WHERE indexed.date_time IS NULL) FROM c
+UNION ALL SELECT 'pubmed', 'null_pmid', count(*) FILTER (WHERE pmid IS NULL) FROM p
+UNION ALL SELECT 'pubmed', 'no_title', count(*) FILTER (WHERE title IS NULL) FROM p
+UNION ALL SELECT 'pubmed', 'null_version', count(*) FILTER (WHERE try_cast(concat_ws('-', r.Year, r.Month, r.Day) AS DATE) IS NULL) FROM p
+UNION ALL SELECT 'pubmed', 'bad_pub_date', count(*) FILTER (WHERE d.Year IS NOT NULL AND {_PUB_DATE_SQL} IS NULL) FROM p
+UNION ALL SELECT 'repository', 'null_identifier', count(*) FILTER (WHERE id IS NULL) FROM o
+UNION ALL SELECT 'repository', 'no_oai_prefix', count(*) FILTER (WHERE NOT starts_with(id, 'oai:')) FROM o
+UNION ALL SELECT 'repository', 'null_version', count(*) FILTER (WHERE NOT (
+    regexp_full_match(ds, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(ds, '%Y-%m-%d') IS NOT NULL
+    OR regexp_full_match(ds, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?')
+       AND try_strptime(replace(replace(ds, 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S') IS NOT NULL) OR ds IS NULL) FROM o
+"""

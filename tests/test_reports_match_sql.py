@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from litlake.plans import catalog, harvest, ingest, monitoring, organizations
+from litlake.plans import catalog, harvest, ingest, linkage, monitoring, organizations
 import os
 
 from tests.conftest import assert_same_rows, data_root, duck_over
@@ -42,6 +42,10 @@ CASES = {
     "repository_record_counts": (monitoring.repository_record_counts, monitoring.REPOSITORY_RECORD_COUNTS_SQL),
     "repository_crossref_doi_links": (monitoring.repository_crossref_doi_links, monitoring.REPOSITORY_CROSSREF_DOI_LINKS_SQL),
     "language_distribution": (monitoring.language_distribution, monitoring.LANGUAGE_DISTRIBUTION_SQL),
+    "pubmed_publication_type_counts": (monitoring.pubmed_publication_type_counts, monitoring.PUBMED_PUBLICATION_TYPE_COUNTS_SQL),
+    "feed_validation_report": (monitoring.feed_validation_report, monitoring.FEED_VALIDATION_REPORT_SQL),
+    "doi_match_pairs": (linkage.doi_match_pairs, linkage.DOI_MATCH_PAIRS_SQL),
+    "pubmed_dois_missing_from_crossref": (linkage.pubmed_dois_missing_from_crossref, linkage.PUBMED_DOIS_MISSING_FROM_CROSSREF_SQL),
     "reference_resolution_by_publisher": (catalog.reference_resolution_by_publisher, catalog.REFERENCE_RESOLUTION_BY_PUBLISHER_SQL),
 }
 
