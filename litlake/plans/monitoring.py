@@ -391,3 +391,21 @@ UNION ALL SELECT 'repository', 'null_version', count(*) FILTER (WHERE NOT (
     OR regexp_full_match(ds, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}[T ][0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}Z?')
        AND try_strptime(replace(replace(ds, 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S') IS NOT NULL) OR ds IS NULL) FROM o
 """
+
+_DOAJ_LATEST_SQL = """
+SELECT article_id, datestamp, title, doi, n_copies FROM (
+  SELECT header.identifier AS article_id, header.datestamp AS datestamp, metadata."oai_dc:dc"."dc:title" AS title,
+         lower(regexp_replace(list_filter(metadata."oai_dc:dc"."dc:identifier",
+               lambda x: starts_with(x, '10.') OR starts_with(x, 'https://doi.org/'))[1], '^https://doi\\.org/', '')) AS doi,
+         count(*) OVER (PARTITION BY header.identifier) AS n_copies,
+         row_number() OVER (PARTITION BY header.identifier ORDER BY header.datestamp DESC NULLS LAST) AS _rank
+  FROM doaj_records WHERE header.identifier IS NOT NULL)
+WHERE _rank = 1
+"""
+
+DOAJ_LATEST_ARTICLES_SQL = _DOAJ_LATEST_SQL
+
+DOAJ_CROSSREF_DOI_LINKS_SQL = f"""
+WITH d AS ({_DOAJ_LATEST_SQL}), c AS ({CURRENT_CROSSREF_SQL})
+SELECT d.article_id, c.doi, c.publisher FROM d JOIN c ON d.doi = lower(c.doi) WHERE d.doi IS NOT NULL
+"""

@@ -45,6 +45,9 @@ CASES = {
     "pubmed_publication_type_counts": (monitoring.pubmed_publication_type_counts, monitoring.PUBMED_PUBLICATION_TYPE_COUNTS_SQL),
     "feed_validation_report": (monitoring.feed_validation_report, monitoring.FEED_VALIDATION_REPORT_SQL),
     "doi_match_pairs": (linkage.doi_match_pairs, linkage.DOI_MATCH_PAIRS_SQL),
+    "doaj_latest_articles": (monitoring.doaj_latest_articles, monitoring.DOAJ_LATEST_ARTICLES_SQL),
+    "doaj_crossref_doi_links": (monitoring.doaj_crossref_doi_links, monitoring.DOAJ_CROSSREF_DOI_LINKS_SQL),
+    "organizations_missed_updates": (organizations.organizations_missed_updates, organizations.ORGANIZATIONS_MISSED_UPDATES_SQL),
     "pubmed_dois_missing_from_crossref": (linkage.pubmed_dois_missing_from_crossref, linkage.PUBMED_DOIS_MISSING_FROM_CROSSREF_SQL),
     "reference_resolution_by_publisher": (catalog.reference_resolution_by_publisher, catalog.REFERENCE_RESOLUTION_BY_PUBLISHER_SQL),
 }
