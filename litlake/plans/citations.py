@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from litlake.functions.identifiers import doi_key
 from litlake.operators.graph import connected_components, pagerank
 from litlake.plans.catalog import _crossref, citation_edges
+from litlake.plans.current import CURRENT_CROSSREF_SQL
 from litlake.sources.storage import materialize
 
 # Size of the top-cited report.
@@ -49,3 +50,12 @@ def approx_top_cited_dois(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = edges.groupBy("cited_doi_key").agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col("cited_doi_key")).limit(TOP_CITED)
     return top.select("cited_doi_key", F.col("n").cast("double").alias("est_citing_works"))
+
+
+# SQL statement of the top-cited result (checked against the Spark plan in tests).
+APPROX_TOP_CITED_DOIS_SQL = f"""
+WITH cur AS ({CURRENT_CROSSREF_SQL}),
+refs AS (SELECT doi AS citing, lower(unnest(reference).doi) AS k FROM cur)
+SELECT k AS cited_doi_key, CAST(count(DISTINCT citing) AS DOUBLE) AS est_citing_works
+FROM refs WHERE k IS NOT NULL GROUP BY k ORDER BY est_citing_works DESC, cited_doi_key LIMIT 100
+"""

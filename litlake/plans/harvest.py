@@ -252,3 +252,11 @@ state AS (SELECT l.doi, bool_or(h.error IS NULL) AS ok FROM last l JOIN harvest_
 SELECT publisher, count(*) AS n_works, count(s.doi) AS n_attempted, count(*) FILTER (WHERE s.ok) AS n_harvested
 FROM cur LEFT JOIN state s USING (doi) GROUP BY publisher
 """
+
+HARVEST_LATEST_PER_DOI_SQL = """
+SELECT doi, s3_path, last_harvested, url, code, elapsed, resolved_url, content_type, is_soft_block, error, n_attempts FROM (
+  SELECT *, count(*) OVER (PARTITION BY doi) AS n_attempts,
+         row_number() OVER (PARTITION BY doi ORDER BY last_harvested DESC) AS _rank
+  FROM harvest_ledger WHERE doi IS NOT NULL)
+WHERE _rank = 1
+"""

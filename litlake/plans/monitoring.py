@@ -409,3 +409,41 @@ DOAJ_CROSSREF_DOI_LINKS_SQL = f"""
 WITH d AS ({_DOAJ_LATEST_SQL}), c AS ({CURRENT_CROSSREF_SQL})
 SELECT d.article_id, c.doi, c.publisher FROM d JOIN c ON d.doi = lower(c.doi) WHERE d.doi IS NOT NULL
 """
+
+CROSSREF_WORKS_AS_OF_SQL = f"""
+WITH l AS (SELECT * FROM crossref_items WHERE landed_at < TIMESTAMPTZ '{AS_OF_CUTOFF}' AND doi IS NOT NULL)
+SELECT doi, max(indexed.date_time) AS indexed_date,
+       arg_max_null(title[1], (indexed.date_time IS NOT NULL, indexed.date_time, landed_at)) AS title,
+       count(DISTINCT indexed.date_time) AS n_versions
+FROM l GROUP BY doi
+"""
+
+ABSTRACT_COVERAGE_BY_SOURCE_SQL = f"""
+WITH c AS ({CURRENT_CROSSREF_SQL}), p AS ({CURRENT_PUBMED_SQL}),
+v AS (SELECT 'crossref' AS source, abstract FROM c
+      UNION ALL SELECT 'pubmed', MedlineCitation.Article.Abstract.AbstractText FROM p)
+SELECT source, count(*) AS n_works,
+       count(*) FILTER (WHERE regexp_replace(abstract, '^\\s+|\\s+$', '', 'g') <> '') AS n_with_abstract,
+       count(*) FILTER (WHERE regexp_replace(abstract, '^\\s+|\\s+$', '', 'g') <> '') / count(*) AS share
+FROM v GROUP BY source
+"""
+
+DATE_PARSE_QUALITY_SQL = f"""
+WITH p AS (SELECT MedlineCitation.Article.Journal.JournalIssue.PubDate AS d, MedlineCitation.DateRevised AS r FROM ({CURRENT_PUBMED_SQL})),
+o AS (SELECT metadata.dc.date AS dates, header.datestamp AS ds, updated_date FROM ({CURRENT_REPOSITORY_SQL}))
+SELECT 'pubmed' AS feed, 'publication_date' AS field, count(*) AS n_rows,
+       count(*) FILTER (WHERE d IS NULL OR d.Year IS NULL) AS n_raw_null,
+       count(*) FILTER (WHERE NOT (d IS NULL OR d.Year IS NULL) AND {_PUB_DATE_SQL} IS NULL) AS n_unparsed FROM p
+UNION ALL
+SELECT 'pubmed', 'updated_date', count(*), count(*) FILTER (WHERE r IS NULL OR r.Year IS NULL),
+       count(*) FILTER (WHERE NOT (r IS NULL OR r.Year IS NULL) AND try_cast(concat_ws('-', r.Year, r.Month, r.Day) AS DATE) IS NULL) FROM p
+UNION ALL
+SELECT 'repository', 'published_date', count(*), count(*) FILTER (WHERE dates IS NULL OR len(dates) = 0),
+       count(*) FILTER (WHERE NOT (dates IS NULL OR len(dates) = 0) AND NOT (
+         (regexp_full_match(dates[1], '[0-9]{{4}}') AND try_strptime(dates[1] || '-01-01', '%Y-%m-%d') IS NOT NULL)
+         OR (regexp_full_match(dates[1], '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') AND try_strptime(dates[1], '%Y-%m-%d') IS NOT NULL))
+         OR NOT (dates IS NULL OR len(dates) = 0) AND dates[1] IS NULL) FROM o
+UNION ALL
+SELECT 'repository', 'updated_date', count(*), count(*) FILTER (WHERE ds IS NULL),
+       count(*) FILTER (WHERE ds IS NOT NULL AND updated_date IS NULL) FROM o
+"""

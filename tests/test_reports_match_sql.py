@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from litlake.plans import catalog, harvest, ingest, linkage, monitoring, organizations
+from litlake.plans import catalog, citations, harvest, ingest, linkage, monitoring, organizations
 import os
 
 from tests.conftest import assert_same_rows, data_root, duck_over
@@ -46,6 +46,11 @@ CASES = {
     "feed_validation_report": (monitoring.feed_validation_report, monitoring.FEED_VALIDATION_REPORT_SQL),
     "doi_match_pairs": (linkage.doi_match_pairs, linkage.DOI_MATCH_PAIRS_SQL),
     "doaj_latest_articles": (monitoring.doaj_latest_articles, monitoring.DOAJ_LATEST_ARTICLES_SQL),
+    "crossref_works_as_of": (monitoring.crossref_works_as_of, monitoring.CROSSREF_WORKS_AS_OF_SQL),
+    "abstract_coverage_by_source": (monitoring.abstract_coverage_by_source, monitoring.ABSTRACT_COVERAGE_BY_SOURCE_SQL),
+    "date_parse_quality": (monitoring.date_parse_quality, monitoring.DATE_PARSE_QUALITY_SQL),
+    "harvest_latest_per_doi": (harvest.harvest_latest_per_doi, harvest.HARVEST_LATEST_PER_DOI_SQL),
+    "approx_top_cited_dois": (citations.approx_top_cited_dois, citations.APPROX_TOP_CITED_DOIS_SQL),
     "doaj_crossref_doi_links": (monitoring.doaj_crossref_doi_links, monitoring.DOAJ_CROSSREF_DOI_LINKS_SQL),
     "organizations_missed_updates": (organizations.organizations_missed_updates, organizations.ORGANIZATIONS_MISSED_UPDATES_SQL),
     "pubmed_dois_missing_from_crossref": (linkage.pubmed_dois_missing_from_crossref, linkage.PUBMED_DOIS_MISSING_FROM_CROSSREF_SQL),
