@@ -447,3 +447,36 @@ UNION ALL
 SELECT 'repository', 'updated_date', count(*), count(*) FILTER (WHERE ds IS NULL),
        count(*) FILTER (WHERE ds IS NOT NULL AND updated_date IS NULL) FROM o
 """
+
+_FEED_KEYS_SQL = r"""
+SELECT 'crossref' AS feed, doi AS k, CAST(indexed.date_time AS VARCHAR) AS log_v, indexed.date_time AS v, landed_at FROM crossref_items
+UNION ALL
+SELECT 'pubmed', CAST(MedlineCitation.PMID._VALUE AS VARCHAR),
+       CAST(try_cast(concat_ws('-', MedlineCitation.DateRevised.Year, MedlineCitation.DateRevised.Month, MedlineCitation.DateRevised.Day) AS DATE) AS VARCHAR),
+       CAST(try_cast(concat_ws('-', MedlineCitation.DateRevised.Year, MedlineCitation.DateRevised.Month, MedlineCitation.DateRevised.Day) AS DATE) AS TIMESTAMP),
+       landed_at FROM pubmed_articles
+UNION ALL
+SELECT 'repository', header.identifier, header.datestamp,
+       CASE WHEN regexp_full_match(header.datestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+              THEN try_strptime(header.datestamp || ' 00:00:00', '%Y-%m-%d %H:%M:%S')
+            WHEN regexp_full_match(header.datestamp, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}Z?')
+              THEN try_strptime(replace(replace(header.datestamp, 'T', ' '), 'Z', ''), '%Y-%m-%d %H:%M:%S') END,
+       landed_at FROM oai_records
+"""
+
+FEED_STAGE_COUNTS_SQL = f"""
+WITH r AS ({_FEED_KEYS_SQL}),
+pairs AS (SELECT DISTINCT feed, k, log_v FROM r)
+SELECT feed, 'landed' AS stage, count(*) AS n FROM r GROUP BY feed
+UNION ALL SELECT feed, 'versions', count(*) FROM pairs GROUP BY feed
+UNION ALL SELECT feed, 'null_key_dropped', count(*) FILTER (WHERE k IS NULL) FROM pairs GROUP BY feed
+UNION ALL SELECT feed, 'current', count(DISTINCT k) FROM r GROUP BY feed
+"""
+
+LATE_VERSIONS_SQL = f"""
+WITH r AS (SELECT feed, k, v, CAST(landed_at AS TIMESTAMP) AS t FROM ({_FEED_KEYS_SQL}))
+SELECT a.feed, count(*) AS n_rows,
+       count(*) FILTER (WHERE a.k IS NOT NULL AND a.v IS NOT NULL AND EXISTS (
+         SELECT 1 FROM r b WHERE b.feed = a.feed AND b.k = a.k AND b.v > a.v AND b.t < a.t)) AS n_late
+FROM r a GROUP BY a.feed
+"""

@@ -47,6 +47,9 @@ CASES = {
     "doi_match_pairs": (linkage.doi_match_pairs, linkage.DOI_MATCH_PAIRS_SQL),
     "doaj_latest_articles": (monitoring.doaj_latest_articles, monitoring.DOAJ_LATEST_ARTICLES_SQL),
     "crossref_works_as_of": (monitoring.crossref_works_as_of, monitoring.CROSSREF_WORKS_AS_OF_SQL),
+    "feed_stage_counts": (monitoring.feed_stage_counts, monitoring.FEED_STAGE_COUNTS_SQL),
+    "late_versions": (monitoring.late_versions, monitoring.LATE_VERSIONS_SQL),
+    "top_level_org_work_counts": (organizations.top_level_org_work_counts, organizations.TOP_LEVEL_ORG_WORK_COUNTS_SQL),
     "abstract_coverage_by_source": (monitoring.abstract_coverage_by_source, monitoring.ABSTRACT_COVERAGE_BY_SOURCE_SQL),
     "date_parse_quality": (monitoring.date_parse_quality, monitoring.DATE_PARSE_QUALITY_SQL),
     "harvest_latest_per_doi": (harvest.harvest_latest_per_doi, harvest.HARVEST_LATEST_PER_DOI_SQL),
@@ -70,7 +73,7 @@ _ODD = {}
 # The odd tables hold Crossref rows tied on DOI, version and landing time that differ in their
 # author lists or publisher; any of them may win the current table, so reports reading those
 # fields may legitimately differ from the SQL statement's own choice there.
-_TIE_SENSITIVE = {"works_per_orcid", "works_per_organization", "harvest_coverage_by_publisher"}
+_TIE_SENSITIVE = {"works_per_orcid", "works_per_organization", "top_level_org_work_counts", "harvest_coverage_by_publisher"}
 
 
 @pytest.mark.parametrize("name", sorted(set(CASES) - _TIE_SENSITIVE))
