@@ -123,6 +123,13 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, dra
     )
 
 
+def draw(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, drawn: float = DRAWN,
+         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The drawn rows of ``docs``, with all their columns."""
+    left = mix(docs, targets, drawn, id_col, text_col).filter(~F.col("kept")).select(id_col)
+    return docs.join(left, id_col, "left_anti").select(*docs.columns)
+
+
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's draw for a mixture that favours small sources, languages and topics."""
     return mix(documents(spark, data_dir))
