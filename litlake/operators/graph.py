@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from litlake.sources.storage import materialize as _checkpointed
 
 
-def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
     """Every (src, reachable node) pair with the fewest edges needed, as (src, dst, depth).
 
     Breadth-first from all nodes at once: round k extends the pairs first found in round k-1 by
@@ -29,7 +29,7 @@ def transitive_closure(edges: DataFrame, src: str = "src", dst: str = "dst", max
     closure = _checkpointed(e.select(F.col("_from").alias(src), F.col("_to").alias(dst), F.lit(1).alias("depth")))
     frontier = closure
     depth = 1
-    while depth < max_rounds:
+    while True:
         depth += 1
         step = frontier.join(e, frontier[dst] == e["_from"], "inner").select(
             frontier[src].alias(src), e["_to"].alias(dst)
@@ -106,11 +106,11 @@ def _pagerank_rounds(v, n, edges, node, src, dst, damping, tolerance, max_rounds
         state = nxt.drop("prev")
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is not None and stats["moved"] < tolerance:
-            break
-    return state.select(F.col("v").alias(node), "rank")
+            return state.select(F.col("v").alias(node), "rank")
+    raise RuntimeError(f"ranks still move after {max_rounds} rounds")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst", max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node", src: str = "src", dst: str = "dst") -> DataFrame:
     """Undirected connected components labelled by their smallest node: (node, component).
 
     Rounds of minimum-label propagation over both edge directions, each followed by a pointer
@@ -121,7 +121,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
     ).distinct()
     both = _checkpointed(both)
     labels = _checkpointed(nodes.select(F.col(node).alias("v")).distinct().withColumn("label", F.col("v")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels.withColumnRenamed("v", "a"), on="a", how="inner").groupBy(F.col("b").alias("v")).agg(
             F.min("label").alias("offer")
         )

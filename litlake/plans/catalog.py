@@ -263,11 +263,15 @@ def reference_resolution_by_publisher(spark: SparkSession, data_dir: str) -> Dat
     )
     held = _crossref(spark, data_dir, ("doi",)).select(doi_key(F.col("doi")).alias("cited_doi_key")).distinct()
     held = held.withColumn("held", F.lit(True))
-    joined = refs.join(held, on="cited_doi_key", how="left")
-    return joined.groupBy("publisher").agg(
-        F.count(F.lit(1)).alias("n_references"),
-        F.count("cited_doi_key").alias("n_with_doi"),
-        F.count_if(F.coalesce("held", F.lit(False))).alias("n_in_crossref"),
+    # Counted before the join, so a much-cited DOI is one row for each publisher; references
+    # without a DOI stay out of the join.
+    counted = refs.groupBy("publisher", "cited_doi_key").agg(F.count(F.lit(1)).alias("n"))
+    with_doi = counted.filter(F.col("cited_doi_key").isNotNull()).join(held, on="cited_doi_key", how="left")
+    without = counted.filter(F.col("cited_doi_key").isNull()).withColumn("held", F.lit(None).cast("boolean"))
+    return with_doi.unionByName(without).groupBy("publisher").agg(
+        F.sum("n").alias("n_references"),
+        F.sum(F.when(F.col("cited_doi_key").isNotNull(), F.col("n")).otherwise(0)).alias("n_with_doi"),
+        F.sum(F.when(F.col("held"), F.col("n")).otherwise(0)).alias("n_in_crossref"),
     )
 
 

@@ -9,44 +9,54 @@ from litlake.plans.current import load
 from litlake.plans.feeds import flatten_doaj
 from litlake.sources.readers import landed_table_stream
 from litlake.sources.sinks import overwrite_table
-from litlake.sources.storage import new_workspace
+from litlake.sources.storage import list_dirs, new_workspace
 from litlake.streaming.feeds import CROSSREF, PUBMED, REPOSITORY, FeedSpec, read_current, run_feed
 from litlake.streaming.monitoring import run_daily_counts
 
 FEED_TABLES = {"crossref": "crossref_items", "pubmed": "pubmed_articles", "repository": "oai_records"}
 
 
-def _feed_job(spark: SparkSession, data_dir: str, spec: FeedSpec) -> DataFrame:
+def _feed_job(spark: SparkSession, data_dir: str, spec: FeedSpec, root: str | None) -> DataFrame:
+    """Bring the feed's tables under ``root`` up to date; a new folder by default.
+
+    With a lasting ``root`` a later call resumes and reads only what has arrived since.
+    """
     source = landed_table_stream(spark, data_dir, FEED_TABLES[spec.name], spec.landed_schema)
-    layout = run_feed(spark, spec, source, new_workspace(spark, f"{spec.name}_feed"))
-    return read_current(spark, layout, spec)
+    layout = run_feed(spark, spec, source, root or new_workspace(spark, f"{spec.name}_feed"))
+    current = read_current(spark, layout, spec)
+    if current is None:  # nothing has ever arrived
+        columns = spec.flatten()
+        return spark.createDataFrame([], spec.landed_schema).select(*[columns[c].alias(c) for c in spec.columns])
+    return current
 
 
-def crossref_works_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossref_works_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream landed Crossref items into the current crossref_works table (latest per DOI)."""
-    return _feed_job(spark, data_dir, CROSSREF)
+    return _feed_job(spark, data_dir, CROSSREF, root)
 
 
-def pubmed_works_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def pubmed_works_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream landed PubMed articles into the current pubmed_works table (latest per PMID)."""
-    return _feed_job(spark, data_dir, PUBMED)
+    return _feed_job(spark, data_dir, PUBMED, root)
 
 
-def repository_works_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def repository_works_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Stream landed OAI-PMH records into the current repository_works table."""
-    return _feed_job(spark, data_dir, REPOSITORY)
+    return _feed_job(spark, data_dir, REPOSITORY, root)
 
 
-def crossref_version_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def crossref_version_log(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """The Crossref version log: each (DOI, indexed time) pair once, kept across runs."""
     source = landed_table_stream(spark, data_dir, FEED_TABLES["crossref"], CROSSREF.landed_schema)
-    layout = run_feed(spark, CROSSREF, source, new_workspace(spark, "crossref_feed"), current=False)
+    layout = run_feed(spark, CROSSREF, source, root or new_workspace(spark, "crossref_feed"), current=False)
+    if not list_dirs(spark, layout.version_log):
+        return spark.createDataFrame([], CROSSREF.landed_schema).drop("landed_at")
     return spark.read.parquet(layout.version_log)
 
 
-def doaj_articles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def doaj_articles_job(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Flatten every DOAJ record into doaj_articles, replacing the table."""
-    target = new_workspace(spark, "doaj_articles")
+    target = root or new_workspace(spark, "doaj_articles")
     overwrite_table(flatten_doaj(load(spark, data_dir, "doaj_records")), target)
     return spark.read.parquet(target)
 

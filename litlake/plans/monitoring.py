@@ -109,7 +109,7 @@ def feed_stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
         rows = load(spark, data_dir, FEED_TABLES[feed]).select(key.alias("k"), version.alias("v"))
         pairs = rows.groupBy("k", "v").agg(F.count(F.lit(1)).alias("n"))
         counts = pairs.agg(
-            F.sum("n").alias("landed"),
+            F.coalesce(F.sum("n"), F.lit(0)).alias("landed"),
             F.count(F.lit(1)).alias("versions"),
             F.count_if(F.col("k").isNull()).alias("null_key_dropped"),
             F.count_distinct("k").alias("current"),

@@ -143,12 +143,12 @@ def test_incremental_merge_equals_full_merge(spark, sf001):
     assert stored.exceptAll(full).count() == 0
 
 
-def test_bounded_version_log_state_keeps_recent_duplicates_out(spark):
+def test_version_log_holds_each_version_once_across_runs(spark):
     work = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     source, root = os.path.join(work, "in"), os.path.join(work, "feed")
     os.makedirs(source)
     _write_delivery(spark, source, "d1", [_item(spark, "k1", 2, 0), _item(spark, "k1", 2, 0), _item(spark, "k2", 1, 0)])
-    run_feed(spark, CROSSREF, _stream(spark, source), root, state_watermark="3650 days")
+    run_feed(spark, CROSSREF, _stream(spark, source), root)
     _write_delivery(spark, source, "d2", [_item(spark, "k1", 2, 1), _item(spark, "k1", 1, 1), _item(spark, "k2", 3, 1)])
-    layout = run_feed(spark, CROSSREF, _stream(spark, source), root, state_watermark="3650 days")
+    layout = run_feed(spark, CROSSREF, _stream(spark, source), root)
     assert spark.read.parquet(layout.version_log).count() == 4

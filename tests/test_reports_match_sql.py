@@ -32,6 +32,7 @@ CASES = {
     "organizations_high_water_mark": (organizations.organizations_high_water_mark, organizations.ORGANIZATIONS_HIGH_WATER_MARK_SQL),
     "organizations_changed_since": (organizations.organizations_changed_since, organizations.ORGANIZATIONS_CHANGED_SINCE_SQL),
     "organizations_per_country": (organizations.organizations_per_country, organizations.ORGANIZATIONS_PER_COUNTRY_SQL),
+    "organization_relationship_gaps": (organizations.organization_relationship_gaps, organizations.ORGANIZATION_RELATIONSHIP_GAPS_SQL),
     "organization_ancestors": (organizations.organization_ancestors, organizations.ORGANIZATION_ANCESTORS_SQL),
     "version_counts_per_doi": (monitoring.version_counts_per_doi, monitoring.VERSION_COUNTS_PER_DOI_SQL),
     "duplicate_delivery_counts": (monitoring.duplicate_delivery_counts, monitoring.DUPLICATE_DELIVERY_COUNTS_SQL),
