@@ -3,13 +3,13 @@
 A document's set of word shingles is sketched in registers. Each holds the smallest hash that fell
 into it, cut to a count of leading zeros and a few mantissa bits. Bands of registers bring similar
 documents into common buckets; register agreement, corrected for the chance that different hashes
-share a code, estimates the Jaccard similarity; and pairs above a margin are confirmed on their
-full sets.
+share a code, estimates the Jaccard similarity. A small histogram of each set bounds it from above,
+so pairs that cannot be similar are dropped without error. What is left is confirmed on full sets.
 
 Documents with equal sets count as one throughout, which takes care of large groups of copies. A
 bucket is first compared with one leader, so a large group of near copies falls together without
-listing its pairs. What then still lies apart in a bucket is compared block by block, so that no
-link is lost.
+listing its pairs. What then still lies apart in a bucket is compared block by block: each document
+first with its most similar partners, then, where that joined nothing, with all, so no link is lost.
 """
 
 from __future__ import annotations
@@ -35,6 +35,10 @@ MANTISSA_BITS = 10
 SAME_CODE = 2.0 ** -(MANTISSA_BITS + 1.5)
 #: Pairs estimated this far below the threshold are still confirmed (over five standard errors).
 MARGIN = 0.17
+#: Bins of a set's histogram, and the bytes of registers before it in a sketch.
+BINS = 256
+#: Partners that a document tries first in a block, and the bands in which it looks for them.
+FIRST_PARTNERS, FIRST_BANDS = 2, 4
 #: Members of a bucket that one task compares with a leader or with each other at a time.
 BLOCK = 256
 
@@ -84,6 +88,26 @@ def estimate(one: np.ndarray, many: np.ndarray) -> np.ndarray:
     return ((many == one).mean(axis=1) - SAME_CODE) / (1 - SAME_CODE)
 
 
+def histogram(hashes: np.ndarray) -> np.ndarray:
+    """How many hashes fall into each bin, 255 at most."""
+    return np.minimum(np.bincount((hashes >> np.uint64(40)) % np.uint64(BINS), minlength=BINS), 255).astype(np.uint8)
+
+
+def may_be_similar(a: np.ndarray, n_a: np.ndarray, b: np.ndarray, n_b: np.ndarray, percent: int) -> np.ndarray:
+    """Whether sets with these histograms and sizes can reach the similarity.
+
+    Histograms differ by no more than the sets do, which bounds the intersection from above.
+    """
+    both = (n_a + n_b - np.abs(a.astype(np.int16) - b).sum(axis=-1)) / 2
+    return 100 * both >= percent * (n_a + n_b - both)
+
+
+def _split(sketches: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Registers and histograms of stored sketches."""
+    rows = np.frombuffer(b"".join(sketches), np.uint8).reshape(-1, 2 * REGISTERS + BINS)
+    return np.ascontiguousarray(rows[:, : 2 * REGISTERS]).view(np.uint16), rows[:, 2 * REGISTERS :]
+
+
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
     """100 * intersection >= percent * union, for sorted distinct arrays."""
     if 100 * min(len(a), len(b)) < percent * max(len(a), len(b)):
@@ -98,68 +122,76 @@ def _described(docs: DataFrame, words: int, id_col: str, text_col: str) -> DataF
     def run(text: str) -> tuple[int, bytes, bytes]:
         s = shingles(text.encode("utf-8", "replace"), words)
         content = np.array([mix(s + np.uint64(k)).sum(dtype=np.uint64) for k in (1, 2)])
-        return len(s), content.tobytes(), sketch(s).tobytes()
+        return len(s), content.tobytes(), sketch(s).tobytes() + histogram(s).tobytes()
 
     return map_texts(docs, [id_col], text_col, run, "n_shingles long, content binary, sketch binary").withColumnRenamed(id_col, "id")
 
 
 def _leader_pairs(members: DataFrame) -> DataFrame:
-    """Each bucket's members with its smallest member: distinct (leader, id)."""
+    """Each member with the smallest member of all its buckets: (leader, id)."""
     leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.max("id").alias("last")).filter("leader < last")
-    return members.join(leaders.select("bucket", "leader"), "bucket").filter("id > leader").select("leader", "id").distinct()
+    return members.join(leaders.select("bucket", "leader"), "bucket").groupBy("id").agg(F.min("leader").alias("leader")).filter("id > leader").select("leader", "id")
 
 
-def _apart(members: DataFrame, labels: DataFrame, percent: int) -> DataFrame:
-    """Pairs estimated as similar that share a bucket but no component yet: distinct (leader, id).
+def _apart(members: DataFrame, labels: DataFrame, classes: DataFrame, percent: int, most: int | None) -> DataFrame:
+    """Pairs that may be similar and share a bucket but no component yet: distinct (leader, id).
 
     In such a bucket the largest component is left where it is, in blocks; the other members
-    visit every block. The visitors also form a block of their own.
+    visit every block. With ``most``, a visitor takes that many partners from a block, by estimate.
     """
     labelled = members.join(labels, "id")
     mixed = labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
     labelled = labelled.join(mixed.select("bucket"), "bucket")
     sizes = labelled.groupBy("bucket", "component").count()
-    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"))
+    main = sizes.groupBy("bucket").agg(F.max(F.struct("count", "component")).alias("main"), F.sum("count").alias("all"))
     labelled = labelled.join(main, "bucket")
-    blocks = F.ceil(F.col("main.count") / BLOCK).cast("int")
+    blocks = F.ceil(F.col("all") / BLOCK).cast("int")
     home = F.pmod(F.xxhash64("id"), blocks).cast("int")
-    visits = F.explode(F.when(F.col("component") == F.col("main.component"), F.array(home)).otherwise(F.sequence(F.lit(0), blocks - 1)))
-    rows = labelled.select("bucket", visits.alias("block"), "id", "component", "sketch", (F.col("component") != F.col("main.component")).alias("visitor"))
+    visitor = F.col("component") != F.col("main.component")
+    visits = F.explode(F.when(visitor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home)))
+    rows = labelled.select("bucket", visits.alias("block"), home.alias("home"), "id", "component", visitor.alias("visitor"))
+    rows = rows.join(classes.select("id", "n_shingles", "sketch"), "id")  # wide, so only now
 
     def compare(table: pa.Table) -> pa.Table:
-        rows = table.sort_by("id").to_pydict()
-        registers = np.frombuffer(b"".join(rows["sketch"]), np.uint16).reshape(-1, REGISTERS)
-        component, visitor = np.array(rows["component"]), np.array(rows["visitor"])
+        rows = table.select(["id", "component", "n_shingles", "sketch", "visitor"]).to_pydict()
+        registers, bins = _split(rows["sketch"])
+        component, size, ids = np.array(rows["component"]), np.array(rows["n_shingles"]), np.array(rows["id"])
+        at_home = (table.column("home").to_numpy() == table.column("block")[0].as_py())
         pairs = set()
-        for i in np.flatnonzero(visitor):
-            near = (estimate(registers[i], registers) >= percent / 100 - MARGIN) & (component != component[i])
-            pairs.update((min(i, j), max(i, j)) for j in np.flatnonzero(near).tolist())
-        a, b = (pa.array([rows["id"][p[k]] for p in pairs], table.schema.field("id").type) for k in (0, 1))
-        return pa.table({"leader": a, "id": b})
+        for i in np.flatnonzero(rows["visitor"]):
+            likely = estimate(registers[i], registers)
+            near = np.flatnonzero((likely >= percent / 100 - MARGIN) & (component != component[i]) & at_home)
+            near = near[may_be_similar(bins[i], size[i], bins[near], size[near], percent)]
+            if most:
+                near = near[np.argsort(-likely[near], kind="stable")[:most]]
+            pairs.update((min(ids[i], ids[j]), max(ids[i], ids[j])) for j in near)
+        kind = table.schema.field("id").type
+        return pa.table({"leader": pa.array([a for a, _ in pairs], kind), "id": pa.array([b for _, b in pairs], kind)})
 
     kind = rows.schema["id"].dataType.simpleString()
     return rows.groupBy("bucket", "block").applyInArrow(compare, f"leader {kind}, id {kind}").distinct()
 
 
-def _agreement(a: pd.Series, b: pd.Series) -> pd.Series:
-    """Share of equal registers of each pair of sketches."""
-    one, other = (np.frombuffer(b"".join(x), np.uint16).reshape(-1, REGISTERS) for x in (a, b))
-    return pd.Series((one == other).mean(axis=1), dtype="float64")
+def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
+    """The pairs (leader, id) whose sketches allow the similarity."""
+
+    def test(a: pd.Series, n_a: pd.Series, b: pd.Series, n_b: pd.Series) -> pd.Series:
+        (one, bins), (other, other_bins) = _split(a), _split(b)
+        likely = ((one == other).mean(axis=1) - SAME_CODE) / (1 - SAME_CODE) >= percent / 100 - MARGIN
+        return pd.Series(likely & may_be_similar(bins, n_a.to_numpy(), other_bins, n_b.to_numpy(), percent))
+
+    sketches = classes.select("id", "n_shingles", "sketch")
+    both = pairs.join(sketches, "id").join(sketches.toDF("leader", "size", "leading"), "leader")
+    return both.filter(F.pandas_udf(test, "boolean")("leading", "size", "sketch", "n_shingles")).select("leader", "id")
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs whose full sets are similar enough.
 
-    Estimates on the sketches come first. Then a leader's text meets its members' texts in blocks,
-    so each text moves once for a pair and a popular leader is spread over many tasks.
+    A leader's text meets its members' texts in blocks, so each text moves once for a pair and a
+    popular leader is spread over many tasks.
     """
-    sketches = sets.select("id", "sketch")
-    agree = F.pandas_udf(_agreement, "double")
-    least = (percent / 100 - MARGIN) * (1 - SAME_CODE) + SAME_CODE
-    pairs = materialize(
-        pairs.join(sketches, "id").join(sketches.toDF("leader", "leading"), "leader")
-        .filter(agree("sketch", "leading") >= least).select("leader", "id")
-    )
+    pairs = materialize(pairs)
     blocks = pairs.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     member = pairs.join(blocks, "leader").select("leader", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "id")
     leading = blocks.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("leader").alias("id"))
@@ -190,16 +222,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col:
     filled = described.filter("n_shingles > 0")
     classes = materialize(filled.groupBy("content", "n_shingles").agg(F.min("id").alias("id"), F.first("sketch").alias("sketch")))
     starts = [F.substring("sketch", F.lit(1 + 2 * ROWS * k), F.lit(2 * ROWS)) for k in range(BANDS)]
-    bucket = F.explode(F.array(*[F.xxhash64(F.lit(k), s) for k, s in enumerate(starts)]))
-    members = classes.select("id", bucket.alias("bucket"))
+    bucket = F.posexplode(F.array(*[F.xxhash64(F.lit(k), s) for k, s in enumerate(starts)])).alias("band", "bucket")
+    members = classes.select("id", bucket)
     shared = members.groupBy("bucket").count().filter("count > 1").select("bucket")
-    members = materialize(members.join(shared, "bucket").select("bucket", "id"))
+    members = materialize(members.join(shared, "bucket").select("bucket", "band", "id"))
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
-    links = materialize(_confirmed(_leader_pairs(members), classes, texts, words, percent))
+    links = materialize(_confirmed(_promising(_leader_pairs(members), classes, percent), texts, words, percent))
     nodes = classes.select("id")
-    labels = _labels(nodes, links)
-    rest = _apart(members.join(classes.select("id", "sketch"), "id"), labels, percent)
-    links = materialize(links.unionByName(_confirmed(rest, classes, texts, words, percent)))
+    for most, some in ((FIRST_PARTNERS, members.filter(F.col("band") < FIRST_BANDS)), (None, members)):
+        rest = _apart(some, _labels(nodes, links), classes, percent, most)
+        links = materialize(links.unionByName(_confirmed(rest, texts, words, percent)))
     labels = _labels(nodes, links).join(classes.select("id", "content", "n_shingles"), "id").select("content", "n_shingles", "component")
     return described.join(labels, ["content", "n_shingles"], "left").select(
         F.col("id").alias(id_col), "n_shingles", F.coalesce("component", "id").alias("component_id"),

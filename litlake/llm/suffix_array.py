@@ -22,7 +22,7 @@ def _induce(text: np.ndarray, larger: np.ndarray, seeds: np.ndarray, ends: np.nd
     whole, so one step places many suffixes; only runs of one byte need several steps in a bucket.
     """
     starts = np.concatenate([[0], ends[:-1]])
-    out = np.empty(len(text), np.int64)
+    out = np.empty(len(text), np.int32)
 
     def before(block: np.ndarray, kind: bool) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         previous = block[block > 0] - 1
@@ -63,18 +63,25 @@ def _induce(text: np.ndarray, larger: np.ndarray, seeds: np.ndarray, ends: np.nd
 
 
 def _order_names(names: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of a string of names: names of pairs, of pairs of pairs, and so on."""
-    width = 1
+    """The order of the suffixes of a string of names: by name, by pairs of names, pairs of pairs, and so on.
+
+    Each round sorts only what is still tied. A name's rank is the place where its ties begin.
+    """
+    order = np.argsort(names, kind="stable")
+    rank = np.empty(len(names), np.int64)
+    tied, keys, width = np.arange(len(names)), names[order], 1
     while True:
-        following = np.zeros_like(names)
-        following[:-width] = names[width:] + 1
-        pairs = names * (len(names) + 2) + following
-        order = np.argsort(pairs, kind="stable")
-        new = np.concatenate([[0], np.cumsum(pairs[order][1:] != pairs[order][:-1])])
-        if new[-1] == len(names) - 1:
+        new = np.append(True, keys[1:] != keys[:-1])
+        begins = np.flatnonzero(new)
+        rank[order[tied]] = tied[begins[np.cumsum(new) - 1]]
+        tied = tied[~(new & np.append(new[1:], True))]
+        if not len(tied):
             return order
-        names = np.empty_like(names)
-        names[order] = new
+        items = order[tied]
+        following = items + width
+        keys = rank[items] * (len(names) + 1) + np.where(following < len(names), rank[np.minimum(following, len(names) - 1)] + 1, 0)
+        by_key = np.argsort(keys)
+        order[tied], keys = items[by_key], keys[by_key]
         width *= 2
 
 
@@ -108,7 +115,7 @@ def repeated_starts(text: np.ndarray, order: np.ndarray, length: int, candidates
     array, eight bytes at a time, as far as they agree. A common prefix reaches ``length`` or does
     not, which is all that is asked. Only matches that begin at ``candidates`` count.
     """
-    before = np.full(len(text), -1, np.int64)
+    before = np.full(len(text), -1, np.int32)
     before[order[1:]] = order[:-1]
     padded = np.concatenate([text, np.full(length + 8, 255, np.uint8)])
     words = np.lib.stride_tricks.as_strided(padded[:8].view(np.uint64), (len(text) + length,), (1,))
