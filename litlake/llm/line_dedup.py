@@ -48,14 +48,14 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
     whole band at once.
     """
     width = 2 * edits + 1
-    read, held = F.split(one, ""), F.split(other, "")
 
     def closed(sets: list[Column]) -> list[Column]:
         for i in range(1, len(sets)):  # skip a character of ``other``
             sets[i] = sets[i].bitwiseOR(F.shiftleft(sets[i - 1], 1)).bitwiseAND(F.lit((1 << width) - 1))
         return sets
 
-    def step(state: Column, at: Column) -> Column:
+    def step(pair: Column, state: Column, at: Column) -> Column:
+        read, held = pair["read"], pair["held"]
         same = F.lit(0)
         for k in range(width):
             same = same + F.when(F.get(held, at + k - edits) == F.get(read, at), 1 << k).otherwise(0)
@@ -67,7 +67,10 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
 
     first = F.struct(*[F.lit(((2 << i) - 1) << edits & ((1 << width) - 1)).alias(f"s{i}") for i in range(edits + 1)])
     ahead = F.length(other) - F.length(one)
-    last = F.aggregate(F.slice(F.sequence(F.lit(0), F.length(one)), F.lit(1), F.length(one)), first, step)[f"s{edits}"]
+    places = F.slice(F.sequence(F.lit(0), F.length(one)), F.lit(1), F.length(one))
+    # The characters are bound once, outside the loop over them.
+    pair = F.array(F.struct(F.split(one, "").alias("read"), F.split(other, "").alias("held")))
+    last = F.transform(pair, lambda p: F.aggregate(places, first, lambda state, at: step(p, state, at)))[0][f"s{edits}"]
     return (F.abs(ahead) <= edits) & (F.getbit(last, F.greatest(F.lit(0), F.least(ahead + edits, F.lit(width - 1)))) == 1)
 
 
