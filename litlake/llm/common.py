@@ -5,6 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
+from litlake.sources.storage import new_workspace
+
 #: The six ASCII white-space characters: tab, line feed, vertical tab, form feed, return, space.
 WHITE_SPACE = "\t\n\x0b\x0c\r "
 
@@ -20,6 +22,13 @@ def documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/documents.parquet")
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written to the shared folder and read again, so that joins are planned by its true size."""
+    path = new_workspace(df.sparkSession, "stored")
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.common import documents
+from litlake.llm.common import documents, stored
 from litlake.operators.graph import connected_components
 from litlake.sources.storage import materialize
 
@@ -22,6 +22,11 @@ EDITS = 2
 SIMILAR_FROM = 20
 
 
+def _key(line: str) -> Column:
+    """128 bits that stand for a line."""
+    return F.struct(F.xxhash64(line, F.lit(1)).alias("x"), F.xxhash64(line, F.lit(2)).alias("y"))
+
+
 def _segment(length: Column, number: int, edits: int) -> tuple[Column, Column]:
     """Start (from 0) and size of a segment; the last ones take what does not divide evenly."""
     size = F.floor(length / (edits + 1)).cast("int")
@@ -74,14 +79,33 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
     return (F.abs(ahead) <= edits) & (F.getbit(last, F.greatest(F.lit(0), F.least(ahead + edits, F.lit(width - 1)))) == 1)
 
 
+def letters_allow(one: Column, other: Column, edits: int) -> Column:
+    """Whether the counts of common letters leave room for ``edits``: each edit moves two by one at most."""
+    def count(text: Column, letter: str) -> Column:
+        return F.length(text) - F.length(F.translate(text, letter, ""))
+
+    apart = F.lit(0)
+    for letter in "eationsr":
+        apart = apart + F.abs(count(one, letter) - count(other, letter))
+    return apart <= 2 * edits
+
+
 def _similar(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different lines (key, line) within ``edits``: (a, b)."""
-    indexed = lines.select(F.col("key").alias("a"), F.explode(F.array(*[_keys(edits, 0, i)[min(i, edits - i)] for i in range(edits + 1)])).alias("part"))
+    """Pairs of different lines (key, line) within ``edits``: (a, b).
+
+    The search for shared segments carries one half of a key; the other half tells lines apart
+    again where their texts are compared. Only lines with a candidate take part in that.
+    """
+    indexed = lines.select(F.col("key.x").alias("a"), F.explode(F.array(*[_keys(edits, 0, i)[min(i, edits - i)] for i in range(edits + 1)])).alias("part"))
     probes = [k for d in range(edits + 1) for i in range(edits + 1) for k in _keys(edits, d, i)]
-    probing = lines.select(F.col("key").alias("b"), F.explode(F.array_distinct(F.array(*probes))).alias("part"))
-    pairs = indexed.join(probing, "part").filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    texts = pairs.join(lines.toDF("a", "one"), "a").join(lines.toDF("b", "other"), "b")
-    return texts.filter(within_edits(F.col("one"), F.col("other"), edits)).select("a", "b")
+    probing = lines.select(F.col("key.x").alias("b"), F.explode(F.array(*probes)).alias("part"))
+    pairs = stored(indexed.join(probing, "part").filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("x")).distinct())
+    compared = stored(lines.withColumn("x", F.col("key.x")).join(named, "x", "left_semi"))
+    texts = pairs.join(compared.toDF("a", "one_key", "one"), "a").join(compared.toDF("b", "other_key", "other"), "b")
+    one, other = F.col("one"), F.col("other")
+    return texts.filter(letters_allow(one, other, edits) & within_edits(one, other, edits)).select(
+        F.col("one_key").alias("a"), F.col("other_key").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -94,10 +118,10 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id",
     """
     split = F.split(F.col(text_col), "\n")
     placed = docs.select(F.col(id_col).alias("id"), F.posexplode(split).alias("at", "line")).filter(F.length(F.trim("line")) > 0)
-    placed = placed.withColumn("key", F.struct(F.xxhash64("line", F.lit(1)).alias("x"), F.xxhash64("line", F.lit(2)).alias("y")))
-    lines = materialize(placed.filter(F.length("line") >= SIMILAR_FROM).groupBy("key").agg(F.first("line").alias("line")))
+    placed = placed.withColumn("key", _key("line"))
+    lines = materialize(placed.filter(F.length("line") >= SIMILAR_FROM).select("line").distinct().select(_key("line").alias("key"), "line"))
     links = materialize(_similar(lines, edits))
-    groups = connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links, src="a", dst="b")
+    groups = stored(connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links, src="a", dst="b"))
     grouped = materialize(placed.select("id", "at", "key").join(groups.toDF("key", "group"), "key", "left").select(
         "id", "at", F.coalesce("group", "key").alias("group")))
     first = grouped.groupBy("group").agg(F.min(F.struct("id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")

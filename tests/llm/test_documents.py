@@ -120,6 +120,7 @@ def test_bit_parallel_distance_equals_levenshtein(spark, edits):
     word = lambda: "".join(rng.choice("abé") for _ in range(rng.randint(0, 9)))
     pairs = spark.createDataFrame([(word(), word()) for _ in range(800)], "a string, b string")
     assert pairs.filter(line_dedup.within_edits(F.col("a"), F.col("b"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
+    assert pairs.filter((F.levenshtein("a", "b") <= edits) & ~line_dedup.letters_allow(F.col("a"), F.col("b"), edits)).count() == 0
 
 
 def test_repeated_lines(spark):
