@@ -3,8 +3,8 @@
 An edit join with partitioned segments: a line is split into one segment more than the edits
 allowed, so a similar line holds at least one of them unchanged. Each line is indexed by its
 segments, and looks up only the substrings that can match a segment of a line of its length or
-slightly less. What shares a segment is verified with banded bit-parallel edit distance. Equal lines
-count as one. All of it is DataFrame expressions.
+slightly less. Lines that share a segment first compare short marks of their characters, then their
+whole texts with banded bit-parallel edit distance. Equal lines count as one. All of it is DataFrame expressions.
 """
 
 from __future__ import annotations
@@ -20,6 +20,8 @@ from litlake.sources.storage import materialize
 EDITS = 2
 #: Shorter lines, in characters, are repeated only by equal ones: two edits could change their meaning.
 SIMILAR_FROM = 20
+#: Lines holding one segment that are compared at a time with a line looking it up.
+BLOCK = 256
 
 
 def _key(line: str) -> Column:
@@ -79,33 +81,63 @@ def within_edits(one: Column, other: Column, edits: int) -> Column:
     return (F.abs(ahead) <= edits) & (F.getbit(last, F.greatest(F.lit(0), F.least(ahead + edits, F.lit(width - 1)))) == 1)
 
 
-def letters_allow(one: Column, other: Column, edits: int) -> Column:
-    """Whether the counts of common letters leave room for ``edits``: each edit moves two by one at most."""
-    def count(text: Column, letter: str) -> Column:
-        return F.length(text) - F.length(F.translate(text, letter, ""))
+def _marks(line: Column) -> Column:
+    """Parities of how often characters (``letters``) and character pairs (``p0``...) occur, by hash."""
+    letters = F.split(line, "")
+    pairs = F.zip_with(letters, F.slice(letters, F.lit(2), F.length(line)), lambda one, next_one: F.xxhash64(one, next_one))
 
-    apart = F.lit(0)
-    for letter in "eationsr":
-        apart = apart + F.abs(count(one, letter) - count(other, letter))
-    return apart <= 2 * edits
+    def bit(value: Column) -> Column:
+        return F.call_function("shiftleft", F.lit(1).cast("long"), value.bitwiseAND(F.lit(63)).cast("int"))
+
+    def step(state: Column, pair: Column) -> Column:
+        word = F.shiftrightunsigned(pair, 62)
+        flipped = [F.when(word == k, state[f"p{k}"].bitwiseXOR(bit(pair))).otherwise(state[f"p{k}"]) for k in range(4)]
+        return F.struct(*[f.alias(f"p{k}") for k, f in enumerate(flipped)])
+
+    zero = F.lit(0).cast("long")
+    single = F.aggregate(letters, zero, lambda state, letter: state.bitwiseXOR(bit(F.xxhash64(letter))))
+    return F.struct(single.alias("letters"), F.aggregate(pairs, F.struct(*[zero.alias(f"p{k}") for k in range(4)]), step).alias("pairs"))
+
+
+def marks_allow(one: Column, other: Column, edits: int) -> Column:
+    """Whether two lines with these marks can be within ``edits``: one edit moves two characters and four pairs at most."""
+    pairs = sum(F.bit_count(one["pairs"][f"p{k}"].bitwiseXOR(other["pairs"][f"p{k}"])) for k in range(4))
+    return (F.bit_count(one["letters"].bitwiseXOR(other["letters"])) <= 2 * edits) & (pairs <= 4 * edits)
+
+
+def _candidates(asking: DataFrame, holding: DataFrame, marks: DataFrame, edits: int) -> DataFrame:
+    """Distinct pairs (a, b), a < b, of lines that share a segment and whose marks allow the edits.
+
+    The holders of a segment are gathered in blocks, and who looks it up passes each block once. So
+    a segment that many lines share is spread over tasks, and only pairs that pass are written.
+    """
+    blocks = stored(holding.groupBy("part").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks")))
+    held = holding.join(marks.toDF("a", "marks"), "a").join(blocks, "part")
+    held = held.groupBy("part", F.pmod(F.xxhash64("a"), "blocks").cast("int").alias("block")).agg(F.collect_list(F.struct("a", "marks")).alias("holders"))
+    asks = asking.join(marks.toDF("b", "own"), "b").join(blocks, "part")
+    asks = asks.select("b", "own", "part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    near = F.filter("holders", lambda h: (h["a"] != F.col("b")) & marks_allow(h["marks"], F.col("own"), edits))
+    pairs = asks.join(held, ["part", "block"]).select("b", F.explode(F.transform(near, lambda h: h["a"])).alias("a"))
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def _similar(lines: DataFrame, edits: int) -> DataFrame:
     """Pairs of different lines (key, line) within ``edits``: (a, b).
 
     The search for shared segments carries one half of a key; the other half tells lines apart
-    again where their texts are compared. Only lines with a candidate take part in that.
+    again where their texts are compared. Only lines that share a segment take part in that.
     """
     indexed = lines.select(F.col("key.x").alias("a"), F.explode(F.array(*[_keys(edits, 0, i)[min(i, edits - i)] for i in range(edits + 1)])).alias("part"))
     probes = [k for d in range(edits + 1) for i in range(edits + 1) for k in _keys(edits, d, i)]
     probing = lines.select(F.col("key.x").alias("b"), F.explode(F.array(*probes)).alias("part"))
-    pairs = stored(indexed.join(probing, "part").filter("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    named = stored(pairs.select(F.explode(F.array("a", "b")).alias("x")).distinct())
-    compared = stored(lines.withColumn("x", F.col("key.x")).join(named, "x", "left_semi"))
-    texts = pairs.join(compared.toDF("a", "one_key", "one"), "a").join(compared.toDF("b", "other_key", "other"), "b")
-    one, other = F.col("one"), F.col("other")
-    return texts.filter(letters_allow(one, other, edits) & within_edits(one, other, edits)).select(
-        F.col("one_key").alias("a"), F.col("other_key").alias("b"))
+    asking = stored(probing.join(indexed, (probing["part"] == indexed["part"]) & (F.col("a") != F.col("b")), "left_semi"))
+    holding = stored(indexed.join(asking.select("part").distinct(), "part", "left_semi"))
+    named = asking.select(F.col("b").alias("x")).union(holding.select("a")).distinct()
+    compared = stored(lines.withColumn("x", F.col("key.x")).join(named, "x", "left_semi").withColumn("marks", _marks(F.col("line"))))
+    pairs = stored(_candidates(asking, holding, compared.select("x", "marks"), edits))
+    texts = compared.select("x", "key", "line")
+    both = pairs.join(texts.toDF("a", "one_key", "one"), "a").join(texts.toDF("b", "other_key", "other"), "b")
+    return both.filter(within_edits(F.col("one"), F.col("other"), edits)).select(F.col("one_key").alias("a"), F.col("other_key").alias("b"))
 
 
 def repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -120,7 +120,8 @@ def test_bit_parallel_distance_equals_levenshtein(spark, edits):
     word = lambda: "".join(rng.choice("abé") for _ in range(rng.randint(0, 9)))
     pairs = spark.createDataFrame([(word(), word()) for _ in range(800)], "a string, b string")
     assert pairs.filter(line_dedup.within_edits(F.col("a"), F.col("b"), edits) != (F.levenshtein("a", "b") <= edits)).count() == 0
-    assert pairs.filter((F.levenshtein("a", "b") <= edits) & ~line_dedup.letters_allow(F.col("a"), F.col("b"), edits)).count() == 0
+    marked = pairs.filter("a <> '' and b <> ''").withColumns({"m": line_dedup._marks(F.col("a")), "n": line_dedup._marks(F.col("b"))})
+    assert marked.filter((F.levenshtein("a", "b") <= edits) & ~line_dedup.marks_allow(F.col("m"), F.col("n"), edits)).count() == 0
 
 
 def test_repeated_lines(spark):
@@ -133,6 +134,22 @@ def test_repeated_lines(spark):
     assert left == {0: texts[0], 1: "", 2: "shorT\n\n", 3: None, 4: "", 5: texts[5]}
 
 
+def test_lines_of_a_large_group_of_near_copies(spark, monkeypatch):
+    """Made-up lines that all share segments, compared in several blocks."""
+    monkeypatch.setattr(line_dedup, "BLOCK", 16)
+    rng, base = random.Random(9), "a line that very many documents hold with a few letters put in somewhere"
+    def changed() -> str:
+        at = rng.randrange(len(base))
+        return base[:at] + "".join(rng.choice("xyz") for _ in range(rng.randint(0, 4))) + base[at:]
+    lines = [changed() for _ in range(150)]
+    docs = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    pairs = spark.createDataFrame(list(enumerate(lines)), "i long, a string")
+    links = pairs.crossJoin(pairs.toDF("j", "b")).filter((F.col("i") < F.col("j")) & (F.levenshtein("a", "b") <= 2)).select("i", "j").collect()
+    first = _groups([tuple(r) for r in links], list(range(len(lines))))
+    got = {r.doc_id: r.n_removed for r in line_dedup.repeated_lines(docs).collect()}
+    assert got == {i: int(first[i] != i) for i in first}
+
+
 def test_shards_are_balanced_and_numbered(docs, rows):
     got = sharding.balanced_shards(docs, shards=4).collect()
     text = {r[0]: (r[1] or "").encode() for r in rows}
