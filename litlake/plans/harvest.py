@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from litlake.functions.identifiers import url_host
 from litlake.operators.enrich import (
+    DEFAULT_BATCH_SIZE,
+    DEFAULT_PARTITIONS,
     FetcherFactory,
+    enrich_batches,
     enrich_rows,
     harvest_pending,
     key_batches,
     map_to_columns,
     pending_keys,
+    result_to_ledger,
 )
 from litlake.operators.enrich import harvest_stats as ledger_stats
 from litlake.operators.enrich import harvested_dois as ledger_dois
@@ -20,7 +26,7 @@ from litlake.operators.relational import limit_work, seeded_sample
 from litlake.plans.current import CURRENT_CROSSREF_SQL as _CUR
 from litlake.plans.current import crossref_works, load
 from litlake.sources.schemas import HARVEST_RESULT_KEYS
-from litlake.sources.storage import new_workspace
+from litlake.sources.storage import materialize, new_workspace
 
 # One harvest run takes at most this many DOIs.
 RUN_LIMIT = 100_000
@@ -142,6 +148,23 @@ def run_pending_harvest(
     return spark.read.parquet(run_dir)
 
 
+def run_retry_harvest(spark: SparkSession, failed: DataFrame, make_fetcher: FetcherFactory, target: str | None = None) -> DataFrame:
+    """Fetch DOIs whose latest attempt failed once more; returns the ledger rows this run appended.
+
+    ``failed`` has one row per DOI with ``last_attempt``; further columns reach the fetcher. Each row
+    is dated after every earlier attempt, failures too, so the outcome is the DOI's latest state.
+    The rows are written once, as a new run folder of the ledger at ``target``.
+    """
+    todo = materialize(failed)
+    tasks = max(1, -(-todo.count() // DEFAULT_BATCH_SIZE))
+    fetched = result_to_ledger(enrich_batches(todo, "doi", make_fetcher, partitions=min(tasks, DEFAULT_PARTITIONS)))
+    tried = F.greatest(F.current_timestamp(), F.col("last_attempt") + F.expr("INTERVAL 1 MICROSECOND"))
+    rows = fetched.join(todo.select("doi", "last_attempt"), "doi").withColumn("last_harvested", tried).select(*fetched.columns)
+    run = f"{target or new_workspace(spark, 'harvest_ledger')}/run={uuid.uuid4().hex}"
+    rows.write.parquet(run)
+    return spark.read.parquet(run)
+
+
 # Fewest tasks of the per-row fetch, and rows per task beyond that.
 MIN_FETCH_TASKS = 30
 ROWS_PER_FETCH_TASK = 50_000

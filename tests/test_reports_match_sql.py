@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from litlake.plans import catalog, citations, harvest, ingest, linkage, monitoring, organizations
+from litlake.plans import catalog, citations, harvest, ingest, linkage, monitoring, organizations, references
 import os
 
 from tests.conftest import assert_same_rows, data_root, duck_over
@@ -58,6 +58,7 @@ CASES = {
     "doaj_crossref_doi_links": (monitoring.doaj_crossref_doi_links, monitoring.DOAJ_CROSSREF_DOI_LINKS_SQL),
     "organizations_missed_updates": (organizations.organizations_missed_updates, organizations.ORGANIZATIONS_MISSED_UPDATES_SQL),
     "pubmed_dois_missing_from_crossref": (linkage.pubmed_dois_missing_from_crossref, linkage.PUBMED_DOIS_MISSING_FROM_CROSSREF_SQL),
+    "journal_citation_rates": (references.journal_citation_rates, references.JOURNAL_CITATION_RATES_SQL),
     "reference_resolution_by_publisher": (catalog.reference_resolution_by_publisher, catalog.REFERENCE_RESOLUTION_BY_PUBLISHER_SQL),
 }
 
