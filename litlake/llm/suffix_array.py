@@ -63,26 +63,28 @@ def _induce(text: np.ndarray, larger: np.ndarray, seeds: np.ndarray, ends: np.nd
 
 
 def _order_names(names: np.ndarray) -> np.ndarray:
-    """The order of the suffixes of a string of names: by name, by pairs of names, pairs of pairs, and so on.
+    """The order of the suffixes of a string of names: by a few names, then by as many such groups, and so on.
 
-    Each round sorts only what is still tied. A name's rank is the place where its ties begin.
+    Each round sorts only what is still tied. A name's rank is the place where its ties begin,
+    counted from 1; the end has rank 0. As many ranks as fit in 63 bits, four at most, make a key.
     """
-    order = np.argsort(names, kind="stable")
-    rank = np.empty(len(names), np.int64)
-    tied, keys, width = np.arange(len(names)), names[order], 1
-    while True:
-        new = np.append(True, keys[1:] != keys[:-1])
-        begins = np.flatnonzero(new)
-        rank[order[tied]] = tied[begins[np.cumsum(new) - 1]]
-        tied = tied[~(new & np.append(new[1:], True))]
-        if not len(tied):
-            return order
+    size = len(names)
+    group = max(k for k in (1, 2, 3, 4) if (size + 2) ** k < 1 << 63)
+    rank = np.append(names + 1, 0)
+    order, tied, width = np.arange(size), np.arange(size), 1
+    while len(tied):
         items = order[tied]
-        following = items + width
-        keys = rank[items] * (len(names) + 1) + np.where(following < len(names), rank[np.minimum(following, len(names) - 1)] + 1, 0)
+        keys = rank[items]
+        for k in range(1, group):
+            keys = keys * (size + 2) + rank[np.minimum(items + k * width, size)]
         by_key = np.argsort(keys)
-        order[tied], keys = items[by_key], keys[by_key]
-        width *= 2
+        items, keys = items[by_key], keys[by_key]
+        order[tied] = items
+        new = np.append(True, keys[1:] != keys[:-1])
+        rank[items] = tied[np.flatnonzero(new)[np.cumsum(new) - 1]] + 1
+        tied = tied[~(new & np.append(new[1:], True))]
+        width *= group
+    return order
 
 
 def suffix_array(text: np.ndarray) -> np.ndarray:
