@@ -132,7 +132,8 @@ def _similar(lines: DataFrame, edits: int) -> DataFrame:
     probing = lines.select(F.col("key.x").alias("b"), F.explode(F.array(*probes)).alias("part"))
     asking = stored(probing.join(indexed, (probing["part"] == indexed["part"]) & (F.col("a") != F.col("b")), "left_semi"))
     holding = stored(indexed.join(asking.select("part").distinct(), "part", "left_semi"))
-    named = asking.select(F.col("b").alias("x")).union(holding.select("a")).distinct()
+    # Stored, so that a short list is seen to be short and the texts of all lines stay where they are.
+    named = stored(asking.select(F.col("b").alias("x")).union(holding.select("a")).distinct())
     compared = stored(lines.withColumn("x", F.col("key.x")).join(named, "x", "left_semi").withColumn("marks", _marks(F.col("line"))))
     pairs = stored(_candidates(asking, holding, compared.select("x", "marks"), edits))
     texts = compared.select("x", "key", "line")
