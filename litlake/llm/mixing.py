@@ -2,11 +2,14 @@
 
 Tokens are counted for every combination of source, language and topic. Iterative proportional
 fitting rakes the combinations' weights until all three sets of shares hold, and each document is
-then drawn with a probability in proportion to its combination's weight.
+then drawn in proportion to its combination's weight. Documents of a combination that must supply
+more tokens than it has are drawn several times, so that the shares hold for what is drawn.
 """
 
 from __future__ import annotations
 
+import logging
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +30,7 @@ NAMED_VALUES = 1000
 OTHER = "other"
 
 _BY = ("source", "lang", "topic")
+_log = logging.getLogger(__name__)
 
 
 def learn_topics(docs: DataFrame, total: int, id_col: str = "doc_id", text_col: str = "text") -> np.ndarray:
@@ -70,22 +74,29 @@ def rake(tokens: np.ndarray, codes: np.ndarray, targets: list[np.ndarray], round
 
 
 def draw_rates(tokens: np.ndarray, weights: np.ndarray, drawn: float) -> np.ndarray:
-    """Probabilities in proportion to the weights, at most 1, that draw ``drawn`` of all tokens."""
-    low, high = 0.0, 1 / max(weights[weights > 0].min(initial=1), 1e-12)
-    for _ in range(100):
-        middle = (low + high) / 2
-        low, high = (middle, high) if tokens @ np.minimum(1, middle * weights) < drawn * tokens.sum() else (low, middle)
-    return np.minimum(1, high * weights)
+    """Expected copies of each cell's documents: in proportion to the weights, ``drawn`` of all tokens."""
+    return weights * (drawn * tokens.sum() / max(tokens @ weights, 1e-12))
+
+
+def report_missed(column: str, targets: dict[str, float], shares: dict[str, float]) -> None:
+    """Log the values whose share of what is drawn is over 1% off the target."""
+    missed = [v for v, t in targets.items() if abs(shares.get(v, 0.0) - t) > 0.01 * t]
+    if missed:
+        worst = max(missed, key=lambda v: abs(shares.get(v, 0.0) - targets[v]))
+        _log.warning("%d values of %s cannot get their target shares; %r gets %.4f instead of %.4f",
+                     len(missed), column, worst, shares.get(worst, 0.0), targets[worst])
 
 
 def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, drawn: float = DRAWN,
         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Every row with its draw: (id, source, lang, topic, tokens, weight, probability, kept).
+    """Every row with its draw: (id, source, lang, topic, tokens, weight, probability, copies, kept).
 
     ``targets`` may give the shares of the values of source, lang or topic; otherwise they are the
     natural shares to the power ``TEMPERATURE``. Null sources and languages are a value of their
-    own, ``other``. A null or blank text has no tokens and is drawn with its combination. The draw
-    depends on the id alone, so it can be repeated, and rows that repeat an id share its fate.
+    own, ``other``. A null or blank text has no tokens and is drawn with its combination.
+    ``probability`` is the expected number of ``copies`` to draw; where it is over 1, every row is
+    drawn at least once. Targets that the corpus cannot meet are logged. The draw depends on the id
+    and its combination alone, so it can be repeated.
     """
     centres = learn_topics(docs, docs.count(), id_col, text_col)
 
@@ -113,21 +124,32 @@ def mix(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, dra
         shares.append(share / max(share.sum(), 1e-12))
     weights = rake(tokens, np.array(codes).reshape(len(_BY), -1), shares)
     rates = draw_rates(tokens, weights, drawn)
+    for c, code, share in zip(_BY, codes, shares):
+        values = np.unique([r[f"_{c}"] for r in cells])
+        got = np.bincount(code, tokens * rates, len(values)) / max(tokens @ rates, 1e-12)
+        wanted = {v: t / sum(targets[c].values()) for v, t in targets[c].items()} if targets and c in targets else dict(zip(values, share))
+        report_missed(c, wanted, dict(zip(values, got)))
     table = docs.sparkSession.createDataFrame(
         [(*(c[f"_{k}"] for k in _BY), float(w), float(p)) for c, w, p in zip(cells, weights, rates)],
         ", ".join(f"_{k} string" for k in _BY) + ", weight double, probability double",
     )
     chance = F.pmod(F.xxhash64("id", F.lit(5)), F.lit(1 << 30)) / (1 << 30)
-    return rows.select("*", *cell).join(F.broadcast(table), [f"_{c}" for c in _BY]).select(
-        F.col("id").alias(id_col), *_BY, "tokens", "weight", "probability", (chance < F.col("probability")).alias("kept")
+    copies = F.floor("probability") + (chance < F.col("probability") - F.floor("probability")).cast("long")
+    return rows.select("*", *cell).join(F.broadcast(table), [f"_{c}" for c in _BY]).withColumn("copies", copies).select(
+        F.col("id").alias(id_col), *_BY, "tokens", "weight", "probability", "copies", (F.col("copies") > 0).alias("kept")
     )
 
 
 def draw(docs: DataFrame, targets: dict[str, dict[str, float]] | None = None, drawn: float = DRAWN,
          id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """The drawn rows of ``docs``, with all their columns."""
-    left = mix(docs, targets, drawn, id_col, text_col).filter(~F.col("kept")).select(id_col)
-    return docs.join(left, id_col, "left_anti").select(*docs.columns)
+    """The drawn rows of ``docs``, with all their columns, each as often as it is drawn.
+
+    Rows that repeat an id share the fate of the one drawn least.
+    """
+    drawn_again = mix(docs, targets, drawn, id_col, text_col).filter("copies <> 1").groupBy(id_col).agg(F.min("copies").alias("_copies"))
+    copies = F.coalesce("_copies", F.lit(1))
+    return docs.join(drawn_again, id_col, "left").filter(copies > 0).select(
+        *docs.columns, F.explode(F.sequence(F.lit(1), copies)).alias("_copy")).select(*docs.columns)
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -223,6 +223,23 @@ def test_mix_draws_the_share_asked_for(docs, rows):
     assert abs(sum(r.tokens * r.probability for r in got) / sum(r.tokens for r in got) - 0.5) < 0.01
 
 
+def test_drawn_tokens_meet_the_target_shares(spark, caplog):
+    """Made-up texts of a large and a small source; the small one must be drawn several times."""
+    docs = spark.createDataFrame([(i, "some words of a text", "en", "small" if i % 100 == 0 else "large") for i in range(4000)],
+                                 "doc_id long, text string, lang string, source string")
+    for targets, small in ((None, 0.01**0.8 / (0.01**0.8 + 0.99**0.8)), ({"source": {"small": 0.2, "large": 0.8}}, 0.2)):
+        got = mixing.mix(docs, targets).collect()
+        expected = {s: sum(r.tokens * r.probability for r in got if r.source == s) for s in ("small", "large")}
+        assert abs(expected["small"] / sum(expected.values()) - small) < 1e-5
+        assert abs(sum(expected.values()) - 0.8 * 5 * 4000) < 0.1
+    assert not caplog.records
+    drawn = Counter(r.source for r in mixing.draw(docs, targets).collect())
+    assert drawn == Counter({s: sum(r.copies for r in got if r.source == s) for s in expected})
+    assert abs(drawn["small"] / drawn.total() - 0.2) < 0.02
+    mixing.mix(docs, {"source": {"small": 0.2, "large": 0.7, "absent": 0.1}})
+    assert "'absent' gets 0.0000 instead of 0.1000" in caplog.text
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
