@@ -240,6 +240,27 @@ def test_drawn_tokens_meet_the_target_shares(spark, caplog):
     assert "'absent' gets 0.0000 instead of 0.1000" in caplog.text
 
 
+@pytest.mark.parametrize("on_driver", [True, False])
+def test_every_one_of_many_sources_keeps_its_share(spark, monkeypatch, caplog, on_driver):
+    """Made-up texts of 1,500 sources in two languages, raked in memory and where they lie."""
+    monkeypatch.setattr(mixing, "DRIVER_CELLS", 10_000 if on_driver else 0)
+    rows = [("two words", lang, f"site{i}") for i in range(1500) for lang in ("en", "de") for _ in range(1 + i % 4)]
+    docs = spark.createDataFrame([(i, *r) for i, r in enumerate(rows)], "doc_id long, text string, lang string, source string")
+    given = {"source": {f"site{i}": 1.0 + i % 3 for i in range(1500)}, "lang": {"en": 0.7, "de": 0.3}}
+    tokens = {f"site{i}": 4 * (1 + i % 4) for i in range(1500)}
+    for targets, wanted in ((given, given["source"]), (None, {s: n**0.8 for s, n in tokens.items()})):
+        got = Counter()
+        for r in mixing.mix(docs, targets).collect():
+            got[r.source] += r.tokens * r.probability
+            got[r.lang] += r.tokens * r.probability
+        english, german = got.pop("en"), got.pop("de")
+        total = english + german
+        assert abs(english / total - (0.7 if targets else 0.5)) < 1e-4
+        assert abs(total - 0.8 * sum(tokens.values())) < 0.1
+        assert all(abs(got[s] / total - wanted[s] / sum(wanted.values())) < 1e-7 for s in wanted)
+    assert not caplog.records
+
+
 def test_near_vectors(spark):
     rng = np.random.default_rng(4)
     centres = rng.normal(size=(12, 16))
