@@ -5,7 +5,9 @@ the smallest hash of its substrings of ``ANCHOR_BYTES``, and equal strings hold
 text falls into fragments, each with one anchor, and only fragments whose anchor occurs again can
 hold a repeat. Equal fragments are compared once. Fragments are dealt by anchor to shards of bounded
 size; each shard gets a suffix array by induced sorting, and common prefixes of neighbouring
-suffixes show which strings are repeated. What was found returns to every place of the fragment.
+suffixes show which strings are repeated. An anchor in a common passage can have more fragments than
+a shard holds, since their edges differ; their strings meet by hashes of all their bytes instead.
+What was found returns to every place of the fragment.
 """
 
 from __future__ import annotations
@@ -18,13 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.common import documents, prefix_hash, substring_hash
+from litlake.llm.common import documents, prefix_hash, stored, substring_hash
 from litlake.llm.suffix_array import repeated_starts, suffix_array
 from litlake.sources.storage import materialize
 
 REPEAT_BYTES = 200
 ANCHOR_BYTES = 80
-#: Bytes of fragments in one suffix array, about. One anchor's fragments always share an array.
+#: Bytes of fragments in one suffix array, about. Anchors with more are compared by hashes of strings.
 SHARD_BYTES = 1_500_000
 #: Texts are cut into fragments in pieces of at most this many bytes (a power of two).
 _PIECE = 1 << 20
@@ -113,6 +115,53 @@ def _repeats(table: pa.Table, length: int) -> pa.Table:
     })
 
 
+def split_frequent(cut: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The fragments whose anchor's fragments fit into one suffix array, and the others."""
+    frequent = stored(cut.groupBy("anchor").agg(F.sum(F.octet_length("bytes")).alias("size")).filter(F.col("size") > SHARD_BYTES).select("anchor"))
+    return cut.join(frequent, "anchor", "left_anti"), cut.join(frequent, "anchor", "left_semi")
+
+
+def _strings(cut: DataFrame, length: int) -> DataFrame:
+    """Every string of fragments by its hash: (anchor, content, copies, first, string)."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                pieces = part.column("bytes").to_pylist()
+                sizes = np.array([len(p) for p in pieces])
+                starts = sizes - length + 1
+                own = np.repeat(np.arange(len(pieces)), starts)
+                first = np.arange(len(own)) - (np.cumsum(starts) - starts)[own]
+                place = (np.cumsum(sizes) - sizes)[own] + first
+                hashes = substring_hash(prefix_hash(np.frombuffer(b"".join(pieces), np.uint8)), place, place + length)
+                yield pa.RecordBatch.from_arrays(
+                    [*(part.column(c).take(pa.array(own)) for c in ("anchor", "content", "copies")), pa.array(first.astype(np.int32)), pa.array(hashes.view(np.int64))],
+                    names=["anchor", "content", "copies", "first", "string"])
+
+    return cut.select("anchor", "content", "copies", "bytes").mapInArrow(run, "anchor long, content long, copies long, first int, string long")
+
+
+def _repeats_by_hash(cut: DataFrame, length: int) -> DataFrame:
+    """What ``_repeats`` finds, for fragments of anchors of any frequency."""
+    strings = _strings(cut, length)
+    again = stored(strings.groupBy("anchor", "string").agg(F.sum("copies").alias("n")).filter("n > 1").select("anchor", "string"))
+    starts = strings.join(again, ["anchor", "string"], "left_semi").groupBy("anchor", "content").agg(F.collect_list("first").alias("starts"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("starts")
+            own = np.repeat(np.arange(len(lists)), lists.value_lengths().to_numpy())
+            first = lists.flatten().to_numpy()
+            first = first[np.lexsort((first, own))]
+            new = np.append(True, (own[1:] != own[:-1]) | (first[1:] != first[:-1] + 1))[: len(own)]
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c).take(pa.array(own[new])) for c in ("anchor", "content")), pa.array(first[new]), pa.array(first[np.append(new[1:], True)[: len(own)]])],
+                names=["anchor", "content", "first", "last"])
+
+    return starts.mapInArrow(run, "anchor long, content long, first int, last int")
+
+
 def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Byte ranges covered by repeated strings: (id, spans), for the rows that have any.
 
@@ -128,8 +177,11 @@ def repeated_spans(docs: DataFrame, length: int = REPEAT_BYTES, id_col: str = "d
         F.collect_list(F.struct("anchor", "content", "copies", "at.start", "at.starts")).alias("places"))
     cut = materialize(_cut(texts.join(wanted, "id").select("text", "places"), length))
     total = cut.agg(F.sum(F.octet_length("bytes"))).first()[0] or 0
-    shards = cut.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(1 + total // SHARD_BYTES)).alias("shard"))
+    rare, frequent = split_frequent(cut)
+    shards = rare.groupBy(F.pmod(F.xxhash64("anchor"), F.lit(1 + total // SHARD_BYTES)).alias("shard"))
     runs = shards.applyInArrow(lambda t: _repeats(t, length), "anchor long, content long, first int, last int")
+    if not frequent.isEmpty():
+        runs = runs.unionByName(_repeats_by_hash(frequent, length))
     return places.join(runs, ["anchor", "content"]).groupBy("id").agg(F.collect_list(F.struct(
         (F.col("start") + F.col("first")).alias("first"), (F.col("start") + F.col("last") + length).alias("end"))).alias("spans")
     ).withColumnRenamed("id", id_col)

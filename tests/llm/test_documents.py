@@ -99,8 +99,8 @@ def test_suffix_array_sorts_all_suffixes():
             assert suffix_array.suffix_array(text).tolist() == sorted(range(size), key=lambda i: text.tobytes()[i:])
 
 
-def test_repeated_strings_are_removed_everywhere(docs, rows):
-    size, texts = 200, {r[0]: (r[1] or "").encode() for r in rows}
+def _assert_repeats_are_removed(docs, texts: dict[int, bytes]) -> None:
+    size = 200
     seen = Counter(t[i : i + size] for t in texts.values() for i in range(len(t) - size + 1))
     got = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
     assert got.keys() == texts.keys()
@@ -114,6 +114,25 @@ def test_repeated_strings_are_removed_everywhere(docs, rows):
         assert bytes(got[i].kept) == np.frombuffer(t, np.uint8)[~gone].tobytes()
 
 
+def test_repeated_strings_are_removed_everywhere(docs, rows):
+    _assert_repeats_are_removed(docs, {r[0]: (r[1] or "").encode() for r in rows})
+
+
+def test_a_common_passage_in_different_surroundings(spark, monkeypatch):
+    """Made-up texts around one passage, with more fragments than one suffix array may hold."""
+    monkeypatch.setattr(suffix_dedup, "SHARD_BYTES", 5000)
+    dealt, split = [], suffix_dedup.split_frequent
+    monkeypatch.setattr(suffix_dedup, "split_frequent", lambda cut: dealt.append(split(cut)) or dealt[-1])
+    rng = random.Random(8)
+    passage = _words(rng, 60)
+    texts = [f"{_words(rng, 50)} {passage[: rng.choice([120, 190, 230, 300])]} {_words(rng, 50)}" for _ in range(80)]
+    texts += [f"{_words(rng, 9)} {t[90:700]}" for t in texts[:9]]
+    _assert_repeats_are_removed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), {i: t.encode() for i, t in enumerate(texts)})
+    rare, frequent = dealt[0]
+    assert frequent.count() > 5000 // 320
+    assert all(r[1] <= 5000 for r in rare.groupBy("anchor").agg(F.sum(F.octet_length("bytes"))).collect())
+
+
 @pytest.mark.parametrize("edits", [1, 2, 3])
 def test_bit_parallel_distance_equals_levenshtein(spark, edits):
     rng = random.Random(edits)
