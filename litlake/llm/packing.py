@@ -10,6 +10,7 @@ the most room, so a batch leaves less than one sequence of padding.
 from __future__ import annotations
 
 import base64
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -38,10 +39,10 @@ _FIELDS = ("start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"
 class ByteTokenizer(dict):
     """Token ids of a byte-level BPE vocabulary, as little-endian unsigned 32-bit integers.
 
-    ``path`` is a file of ranks (base64 token and id on each line). The split pattern always
-    breaks before a single space, so words are encoded once with that space and remembered here;
-    a text with longer runs of white space is encoded whole. Strings of special tokens in a text
-    are ordinary text.
+    ``path`` is a file of ranks (base64 token and id on each line); the JSON file of the same name
+    beside it lists the added tokens, whose strings in a text become their single ids. The split
+    pattern always breaks before a single space, so words are encoded once with that space and
+    remembered here; a text with longer runs of white space or an added token is encoded whole.
     """
 
     def __init__(self, path: str) -> None:
@@ -49,10 +50,12 @@ class ByteTokenizer(dict):
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as file:
+            self._added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
+        self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self._added)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._encoding.encode_ordinary(text), "<u4").tobytes()
+        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -63,6 +66,8 @@ class ByteTokenizer(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if any(token in text for token in self._added):
+            return self._whole(text)
         first, *words = text.split(" ")
         try:
             return self._whole(first) + b"".join(map(self.__getitem__, words))
