@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -9,10 +10,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from litlake.llm.common import word_bounds
+from litlake.llm.common import mix, word_bounds, word_hashes
 
 #: Columns of the letter-trigram vectors (a power of two).
 TRIGRAM_COLUMNS = 2048
+#: Marks and special spaces that part words. Joiners, which stand within words, are not among them.
+_MARKS = re.compile(r"[!-/:-@\[-`{-~\u00a0\u00a1\u00ab\u00bb\u00bf\u2000-\u200b\u2010-\u206f\u3000-\u303f\uff01-\uff0f\uff1a-\uff20]+")
 
 
 def trigram_vector(text: bytes) -> np.ndarray:
@@ -82,3 +85,23 @@ def word_starts(data: np.ndarray) -> np.ndarray:
     for i in range(4):
         out = (out << np.uint32(8)) | np.where(start + i < end, padded[start + i], 32).astype(np.uint32)
     return out
+
+
+def wordings(text: str) -> np.ndarray:
+    """Hashes of a text's whole words, lower-cased and without marks.
+
+    Chinese, Japanese, Thai and Lao are written without spaces, so every two neighbouring
+    characters of these scripts count as a word too.
+    """
+    raw = _MARKS.sub(" ", text.lower()).encode("utf-8", "replace")
+    words = word_hashes(raw)
+    if raw.isascii():
+        return words
+    data = np.frombuffer(raw, np.uint8)
+    unspaced = (data >= 0xE3) & (data <= 0xE9)
+    unspaced[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
+    at = np.flatnonzero(unspaced[:-3] & unspaced[3:])
+    pairs = np.zeros(len(at), np.uint64)
+    for i in range(6):
+        pairs = (pairs << np.uint64(8)) | data[at + i]
+    return np.concatenate([words, mix(pairs)])

@@ -3,7 +3,7 @@
 Labellers look at simple properties of a text and vote bad or abstain. They overlap and err,
 so expectation maximisation over the counts of all vote patterns estimates how accurate each one
 is and how likely a text with a given pattern is good. These posterior labels then train a linear
-scorer over hashed word beginnings and properties, which judges every document. A second scorer of
+scorer over hashed words and properties, which judges every document. A second scorer of
 the same kind learns toxic wording from labelled documents.
 """
 
@@ -16,12 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from litlake.llm.common import documents
-from litlake.llm.features import fit_sparse, map_texts, sampled, word_starts
+from litlake.llm.features import fit_sparse, map_texts, sampled, word_starts, wordings
 
 #: Documents that each scorer learns from, about.
 TRAINING_TEXTS = 12_000
 #: Hashed columns of the scorers, and levels into which each property is cut.
-COLUMNS, LEVELS = 1 << 16, 16
+COLUMNS, LEVELS = 1 << 18, 16
 
 #: Labellers are chosen so that each condemns at most this share of the good texts. Without that
 #: bound, a fault that only one labeller sees would be explained as that labeller's error.
@@ -38,12 +38,12 @@ LABELLERS = (
 )
 
 
-def properties(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """The labellers' properties of a text, each from 0 to 1, and its words' first four bytes."""
+def properties(text: str) -> np.ndarray:
+    """The labellers' properties of a text, each from 0 to 1. Words count as equal by their first four bytes."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
     starts = word_starts(data)
     if not len(starts):
-        return np.zeros(len(LABELLERS)), starts
+        return np.zeros(len(LABELLERS))
     kind = np.bincount(_KIND[data], minlength=4)
     _, counts = np.unique(starts, return_counts=True)
     lengths = kind[:3].sum() / len(starts)
@@ -54,7 +54,7 @@ def properties(text: str) -> tuple[np.ndarray, np.ndarray]:
         np.mean(_KIND[starts >> 24] == 2),
         counts.max() / len(starts) if len(starts) >= 20 else 0,
         min(1, max(0, lengths - 8) / 20),
-    ]), starts
+    ])
 
 
 #: 0 small letters, digits and bytes of other scripts, 1 capitals, 2 ASCII marks, 3 space and control.
@@ -85,9 +85,9 @@ def posteriors(counts: dict[int, int], rounds: int = 100) -> dict[int, float]:
     return dict(zip(codes.tolist(), good.tolist()))
 
 
-def columns_of(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """The distinct hashed columns of a text: its word beginnings and the levels of its properties."""
-    words = (np.unique(starts) * np.uint32(0x9E3779B1)) >> np.uint32(16)
+def columns_of(text: str, values: np.ndarray) -> np.ndarray:
+    """The distinct hashed columns of a text: its words and the levels of its properties."""
+    words = wordings(text) & np.uint64(COLUMNS - 1)
     levels = COLUMNS + np.arange(len(values)) * LEVELS + np.minimum((values * LEVELS).astype(int), LEVELS - 1)
     return np.concatenate([np.unique(words).astype(np.int64), levels])
 
@@ -102,7 +102,7 @@ class QualityModel:
 
     def score(self, text: str) -> tuple[float, float, bool]:
         """Probability of good quality, probability of toxic wording, and whether the text is kept."""
-        columns = columns_of(*properties(text))
+        columns = columns_of(text, properties(text))
         good, toxic = (
             0.0 if m is None else float(1 / (1 + np.exp(-np.clip(m[0][columns].sum() + m[1], -30, 30))))
             for m in (self.quality, self.toxicity)
@@ -112,8 +112,8 @@ class QualityModel:
 
 def _training(docs: DataFrame, keep: list[str], id_col: str, text_col: str, total: int) -> list:
     def run(text: str) -> tuple[int, bytes]:
-        values, starts = properties(text)
-        return votes(values), columns_of(values, starts).astype("<i4").tobytes()
+        values = properties(text)
+        return votes(values), columns_of(text, values).astype("<i4").tobytes()
 
     return map_texts(sampled(docs, id_col, min(1.0, TRAINING_TEXTS / max(total, 1))), keep, text_col, run, "votes long, columns binary").collect()
 
@@ -124,7 +124,7 @@ def learn(docs: DataFrame, labels: DataFrame | None = None, id_col: str = "doc_i
     ``labels`` (id, toxic 0 or 1) is what the toxicity scorer learns from; without it, or without
     any toxic example, no document counts as toxic.
     """
-    cast = map_texts(docs, [], text_col, lambda t: (votes(properties(t)[0]),), "votes long")
+    cast = map_texts(docs, [], text_col, lambda t: (votes(properties(t)),), "votes long")
     counts = {r[0]: r[1] for r in cast.groupBy("votes").count().collect()}  # at most 2 ** labellers rows
     good = posteriors(counts)
     rows = _training(docs, [], id_col, text_col, sum(counts.values()))
