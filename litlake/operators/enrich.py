@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StringType, StructField, StructType
 
 from litlake.functions.identifiers import doi_from_url
+from litlake.operators.deadline import DeadlineFetchers
 from litlake.operators.relational import first_keys
 from litlake.sources.schemas import HARVEST_RESULT_KEYS
 
@@ -34,6 +35,8 @@ _ARROW_MAP = pa.map_(pa.string(), pa.string())
 # Batch size and task spread of the distributed harvest.
 DEFAULT_BATCH_SIZE = 30
 DEFAULT_PARTITIONS = 180
+# Seconds that a fetch may take.
+DEFAULT_DEADLINE = 60.0
 
 
 def harvested_dois(ledger: DataFrame) -> DataFrame:
@@ -130,11 +133,14 @@ def enrich_batches(
     batch_size: int = DEFAULT_BATCH_SIZE,
     partitions: int = DEFAULT_PARTITIONS,
     concurrency: int = DEFAULT_BATCH_SIZE,
+    deadline: float | None = None,
 ) -> DataFrame:
     """Concurrent lookups: keys packed into batches, one client per batch, one thread per key.
 
     Batches are spread over ``partitions`` tasks; within a batch at most ``concurrency`` lookups
-    run at once. Timeouts belong inside the fetcher (a Python thread cannot be killed).
+    run at once. With a ``deadline`` (in seconds, from the start of each lookup) every client has a
+    process of its own instead, and a lookup that does not answer in time is ended and gives an
+    error that starts with 'Timeout'; without one, timeouts belong inside the fetcher.
     Output: (key, result map, error), one row per input row.
     """
     out_schema = _output_schema(df.schema[key])
@@ -142,6 +148,17 @@ def enrich_batches(
     numbered = batch_keys(df, key, batch_size, partitions)
     spread = numbered.repartition(partitions, "batch_id").sortWithinPartitions("batch_id")
 
+    def make_client() -> Callable[[dict], tuple]:
+        fetch = make_fetcher()
+        return lambda row: _fetch_one(fetch, row)
+
+    def run_in_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        with DeadlineFetchers(make_client, concurrency, deadline) as fetchers:
+            for batch in batches:
+                rows = batch.to_pylist()
+                done = fetchers.fetch(rows)
+                yield _arrow_out(key, key_type, [r[key] for r in rows], [d[0] for d in done], [d[1] for d in done])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: dict[int, list[dict]] = {}
         order: list[int] = []
@@ -163,7 +180,7 @@ def enrich_batches(
             done = list(pool.map(lambda r: _fetch_one(fetch, r), rows))
         return _arrow_out(key, key_type, [r[key] for r in rows], [d[0] for d in done], [d[1] for d in done])
 
-    return spread.mapInArrow(run, out_schema)
+    return spread.mapInArrow(run if deadline is None else run_in_time, out_schema)
 
 
 def result_to_ledger(fetched: DataFrame, key: str = "doi") -> DataFrame:
@@ -234,14 +251,15 @@ def harvest_pending(
     ledger: DataFrame,
     make_fetcher: FetcherFactory,
     target: str,
-    limit: int = 100_000,
+    limit: int | None = 100_000,
     key: str = "doi",
     batch_size: int = DEFAULT_BATCH_SIZE,
     partitions: int = DEFAULT_PARTITIONS,
     concurrency: int = DEFAULT_BATCH_SIZE,
     retry_failed: bool = False,
+    deadline: float | None = None,
 ) -> str:
-    """The incremental harvest: pending keys, first ``limit`` in key order, fetch, one append.
+    """The incremental harvest: pending keys, first ``limit`` in key order (None: all), fetch, one append.
 
     ``works`` holds one row per key (extra columns reach the fetcher). The run's work list is
     written first, so the fetch stage reads a stored table (a lost executor re-fetches only its
@@ -255,11 +273,12 @@ def harvest_pending(
     spark = works.sparkSession
     run_id = uuid.uuid4().hex
     work_dir = f"{target.rstrip('/')}/_work/run={run_id}"
-    first_keys(pending_keys(works, ledger, key, retry_failed), key, limit).write.mode("overwrite").parquet(work_dir)
+    pending = pending_keys(works, ledger, key, retry_failed)
+    (pending if limit is None else first_keys(pending, key, limit)).write.mode("overwrite").parquet(work_dir)
     todo = spark.read.parquet(work_dir)
     n = todo.count()
     tasks = max(1, min(partitions, -(-n // batch_size)))
-    fetched = enrich_batches(todo, key, make_fetcher, batch_size, tasks, concurrency)
+    fetched = enrich_batches(todo, key, make_fetcher, batch_size, tasks, concurrency, deadline)
     run_dir = f"{target.rstrip('/')}/run={run_id}"
     result_to_ledger(fetched, key).write.mode("overwrite").parquet(run_dir)
     return run_dir

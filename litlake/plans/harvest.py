@@ -140,11 +140,14 @@ def harvest_elapsed_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def run_pending_harvest(
-    spark: SparkSession, works: DataFrame, done: DataFrame, make_fetcher: FetcherFactory, limit: int = RUN_LIMIT
+    spark: SparkSession, works: DataFrame, done: DataFrame, make_fetcher: FetcherFactory, limit: int | None = RUN_LIMIT,
+    deadline: float | None = None, target: str | None = None,
 ) -> DataFrame:
-    """Fetch the pending keys of ``works`` once and return the ledger rows this run appended."""
-    target = new_workspace(spark, "harvest_ledger")
-    run_dir = harvest_pending(works, done, make_fetcher, target, limit=limit)
+    """Fetch the pending keys of ``works`` once and return the ledger rows this run appended.
+
+    ``target`` is the ledger's folder, by default a new one; ``deadline`` ends fetches that take longer.
+    """
+    run_dir = harvest_pending(works, done, make_fetcher, target or new_workspace(spark, "harvest_ledger"), limit=limit, deadline=deadline)
     return spark.read.parquet(run_dir)
 
 
