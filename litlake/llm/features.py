@@ -77,13 +77,10 @@ def fit_sparse(columns: list[np.ndarray], y: np.ndarray, size: int, rounds: int
     return w, float(constant)
 
 
-def word_starts(data: np.ndarray) -> np.ndarray:
-    """The first four bytes of every word as one number (shorter words are filled with spaces)."""
-    start, end = word_bounds(data)
-    padded = np.concatenate([data, np.full(4, 32, np.uint8)]).astype(np.uint32)
-    out = np.zeros(len(start), np.uint32)
-    for i in range(4):
-        out = (out << np.uint32(8)) | np.where(start + i < end, padded[start + i], 32).astype(np.uint32)
+def unspaced(data: np.ndarray) -> np.ndarray:
+    """Where a character of a script without spaces starts: Chinese, Japanese, Thai and Lao."""
+    out = (data >= 0xE3) & (data <= 0xE9)
+    out[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
     return out
 
 
@@ -98,9 +95,8 @@ def wordings(text: str) -> np.ndarray:
     if raw.isascii():
         return words
     data = np.frombuffer(raw, np.uint8)
-    unspaced = (data >= 0xE3) & (data <= 0xE9)
-    unspaced[:-1] |= (data[:-1] == 0xE0) & (data[1:] >= 0xB8) & (data[1:] <= 0xBB)
-    at = np.flatnonzero(unspaced[:-3] & unspaced[3:])
+    own = unspaced(data)
+    at = np.flatnonzero(own[:-3] & own[3:])
     pairs = np.zeros(len(at), np.uint64)
     for i in range(6):
         pairs = (pairs << np.uint64(8)) | data[at + i]

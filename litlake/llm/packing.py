@@ -1,6 +1,7 @@
 """Packing tokenised documents into training sequences of equal length and similar cost.
 
-Each task packs the documents it reads, in batches of bounded size, so nothing is shuffled. Whole
+Each task packs the documents it reads, in batches of bounded size, so nothing is shuffled; small
+partitions are read together, as each task leaves some padding. Whole
 sequences are cut off long documents first. What is left is placed in descending length, each into
 the sequence with the lowest attention cost so far (a linear plus a quadratic term in the length of
 every piece) that still has room. A document that fits nowhere whole is cut over the sequences with
@@ -19,6 +20,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from litlake.llm.common import documents
 
@@ -28,6 +30,8 @@ END_OF_DOCUMENT = np.array([1], "<u4").tobytes()
 LINEAR, QUADRATIC = 1.0, 1 / 1024
 #: Tokens that a task packs together.
 BATCH_TOKENS = 4_000_000
+#: Bytes of text that a task reads at least, if there are as many.
+LEAST_BYTES = 1 << 22
 #: Words whose ids a worker remembers before it starts afresh.
 REMEMBERED_WORDS = 1_000_000
 #: How the vocabulary splits a text before it merges bytes.
@@ -43,6 +47,7 @@ class ByteTokenizer(dict):
     beside it lists the added tokens, whose strings in a text become their single ids. The split
     pattern always breaks before a single space, so words are encoded once with that space and
     remembered here; a text with longer runs of white space or an added token is encoded whole.
+    Runs of white space that are too long for the pattern's engine are left to ``tokenizers``.
     """
 
     def __init__(self, path: str) -> None:
@@ -53,9 +58,16 @@ class ByteTokenizer(dict):
         with open(f"{os.path.splitext(path)[0]}.json", encoding="utf-8") as file:
             self._added = {token["content"]: token["id"] for token in json.load(file)["added_tokens"]}
         self._encoding = tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=self._added)
+        self._json = f"{os.path.splitext(path)[0]}.json"
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._encoding.encode(text, allowed_special="all"), "<u4").tobytes()
+        try:
+            ids = self._encoding.encode(text, allowed_special="all")
+        except ValueError:  # the pattern's engine gives up on very long runs of white space
+            from tokenizers import Tokenizer
+
+            ids = Tokenizer.from_file(self._json).encode(text, add_special_tokens=False).ids
+        return np.array(ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if not word or word[0].isspace():
@@ -144,7 +156,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, id_col: str = "doc_id",
             yield packed()
 
     schema = f"id {id_type}, " + ", ".join(f"{name} long" for name in _FIELDS)
-    return docs.select(id_col, text_col).mapInArrow(run, schema).withColumnRenamed("id", id_col)
+    size = docs.agg(F.sum(F.octet_length(text_col))).first()[0] or 0
+    return docs.select(id_col, text_col).coalesce(max(1, size // LEAST_BYTES)).mapInArrow(run, schema).withColumnRenamed("id", id_col)
 
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:

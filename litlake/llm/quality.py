@@ -15,8 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.common import documents
-from litlake.llm.features import fit_sparse, map_texts, sampled, word_starts, wordings
+from litlake.llm.common import documents, word_bounds, word_hashes
+from litlake.llm.features import fit_sparse, map_texts, sampled, unspaced, wordings
 
 #: Documents that each scorer learns from, about.
 TRAINING_TEXTS = 12_000
@@ -25,39 +25,48 @@ COLUMNS, LEVELS = 1 << 18, 16
 
 #: Labellers are chosen so that each condemns at most this share of the good texts. Without that
 #: bound, a fault that only one labeller sees would be explained as that labeller's error.
-FALSE_ALARMS = 0.002
+FALSE_ALARMS = 0.0005
 
 #: Each labeller: a property of the text, and the value from which it votes bad. Below that it abstains.
 LABELLERS = (
     ("capitals", 0.5),
     ("symbols", 0.08),
+    ("mark_runs", 0.3),
     ("repeats", 0.15),
+    ("echoes", 0.15),
     ("bare_marks", 0.1),
     ("common_word", 0.2),
-    ("long_words", 0.3),
+    ("long_words", 0.6),
 )
 
 
 def properties(text: str) -> np.ndarray:
-    """The labellers' properties of a text, each from 0 to 1. Words count as equal by their first four bytes."""
-    data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    starts = word_starts(data)
-    if not len(starts):
+    """The labellers' properties of a text, each from 0 to 1.
+
+    Lengths are counted in characters; in scripts without spaces two characters count as a word.
+    """
+    raw = text.encode("utf-8", "replace")
+    words = word_hashes(raw)
+    if not len(words):
         return np.zeros(len(LABELLERS))
-    kind = np.bincount(_KIND[data], minlength=4)
-    _, counts = np.unique(starts, return_counts=True)
-    lengths = kind[:3].sum() / len(starts)
+    data = np.frombuffer(raw, np.uint8)
+    marks = _KIND[data] == 2
+    kind = np.bincount(_KIND[data if raw.isascii() else data[(data & 0xC0) != 0x80]], minlength=4)
+    lengths = kind[:3].sum() / (len(words) + (0 if raw.isascii() else unspaced(data).sum() / 2))
+    _, counts = np.unique(words, return_counts=True)
     return np.array([
         kind[1] / max(1, kind[0] + kind[1]),
         kind[2] / (kind[:3].sum() + 20),
-        np.mean(starts[1:] == starts[:-1]) if len(starts) > 1 else 0,
-        np.mean(_KIND[starts >> 24] == 2),
-        counts.max() / len(starts) if len(starts) >= 20 else 0,
+        min(1, (marks[1:] & marks[:-1]).sum() / len(words)),
+        np.mean(words[1:] == words[:-1]) if len(words) > 1 else 0,
+        np.mean(words[2:] == words[:-2]) if len(words) > 2 else 0,
+        np.mean(marks[word_bounds(data)[0]]),
+        counts.max() / len(words) if len(words) >= 20 else 0,
         min(1, max(0, lengths - 8) / 20),
     ])
 
 
-#: 0 small letters, digits and bytes of other scripts, 1 capitals, 2 ASCII marks, 3 space and control.
+#: 0 small letters, digits and other scripts, 1 capitals, 2 ASCII marks, 3 space and control.
 _KIND = np.array([3 if b <= 32 or b == 127 else 1 if 65 <= b <= 90 else 0 if b >= 128 or 97 <= b <= 122 or 48 <= b <= 57 else 2 for b in range(256)])
 
 
