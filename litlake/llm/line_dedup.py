@@ -122,19 +122,25 @@ def _candidates(asking: DataFrame, holding: DataFrame, marks: DataFrame, edits:
 
 
 def _similar(lines: DataFrame, edits: int) -> DataFrame:
-    """Pairs of different lines (key, line) within ``edits``: (a, b).
+    """Pairs of different lines (key, line; repeated ones count once) within ``edits``: (a, b).
 
-    The search for shared segments carries one half of a key; the other half tells lines apart
-    again where their texts are compared. Only lines that share a segment take part in that.
+    The search for shared segments carries hashes of segments and one half of a line's key. Texts
+    are read again for lines that share a segment only; there the other half of the key tells
+    lines apart.
     """
-    indexed = lines.select(F.col("key.x").alias("a"), F.explode(F.array(*[_keys(edits, 0, i)[min(i, edits - i)] for i in range(edits + 1)])).alias("part"))
-    probes = [k for d in range(edits + 1) for i in range(edits + 1) for k in _keys(edits, d, i)]
-    probing = lines.select(F.col("key.x").alias("b"), F.explode(F.array(*probes)).alias("part"))
+    own = {f"own{i}": _keys(edits, 0, i)[min(i, edits - i)] for i in range(edits + 1)}
+    others = [k for d in range(edits + 1) for i in range(edits + 1) for shift, k in enumerate(_keys(edits, d, i)) if d or shift != min(i, edits - i)]
+    hashes = own | {f"other{n}": k for n, k in enumerate(others)}
+    # Equal lines have equal hashes, so the largest is the one they share.
+    searched = materialize(lines.groupBy("key.x", "key.y").agg(*[F.max(k).alias(name) for name, k in hashes.items()]).drop("y"))
+    indexed = searched.select(F.col("x").alias("a"), F.explode(F.array(*own)).alias("part"))
+    probing = searched.select(F.col("x").alias("b"), F.explode(F.array(*hashes)).alias("part"))
     asking = stored(probing.join(indexed, (probing["part"] == indexed["part"]) & (F.col("a") != F.col("b")), "left_semi"))
     holding = stored(indexed.join(asking.select("part").distinct(), "part", "left_semi"))
     # Stored, so that a short list is seen to be short and the texts of all lines stay where they are.
     named = stored(asking.select(F.col("b").alias("x")).union(holding.select("a")).distinct())
-    compared = stored(lines.withColumn("x", F.col("key.x")).join(named, "x", "left_semi").withColumn("marks", _marks(F.col("line"))))
+    shared = lines.withColumn("x", F.col("key.x")).join(named, "x", "left_semi").select("x", "key", "line").distinct()
+    compared = stored(shared.withColumn("marks", _marks(F.col("line"))))
     pairs = stored(_candidates(asking, holding, compared.select("x", "marks"), edits))
     texts = compared.select("x", "key", "line")
     both = pairs.join(texts.toDF("a", "one_key", "one"), "a").join(texts.toDF("b", "other_key", "other"), "b")
@@ -152,8 +158,7 @@ def repeated_lines(docs: DataFrame, edits: int = EDITS, id_col: str = "doc_id",
     split = F.split(F.col(text_col), "\n")
     placed = docs.select(F.col(id_col).alias("id"), F.posexplode(split).alias("at", "line")).filter(F.length(F.trim("line")) > 0)
     placed = placed.withColumn("key", _key("line"))
-    lines = materialize(placed.filter(F.length("line") >= SIMILAR_FROM).select("line").distinct().select(_key("line").alias("key"), "line"))
-    links = materialize(_similar(lines, edits))
+    links = materialize(_similar(placed.filter(F.length("line") >= SIMILAR_FROM).select("key", "line"), edits))
     groups = stored(connected_components(links.select(F.explode(F.array("a", "b")).alias("node")), links, src="a", dst="b"))
     grouped = materialize(placed.select("id", "at", "key").join(groups.toDF("key", "group"), "key", "left").select(
         "id", "at", F.coalesce("group", "key").alias("group")))
