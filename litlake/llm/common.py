@@ -29,6 +29,15 @@ def stored(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def without_rows(docs: DataFrame, dropped: DataFrame, id_col: str) -> DataFrame:
+    """``docs`` without the rows whose id is in ``dropped``, with all columns.
+
+    The dropped ids are stored first, so Spark sees how many there are: it broadcasts a short list
+    and leaves the texts where they are, and shuffles both sides only for a long one.
+    """
+    return docs.join(stored(dropped.select(id_col)), id_col, "left_anti").select(*docs.columns)
+
+
 def mix(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit values so that every output bit depends on every input bit."""
     x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.common import WHITE_SPACE, documents
+from litlake.llm.common import WHITE_SPACE, documents, without_rows
 from litlake.sources.storage import materialize
 
 #: Bits of the filter: at most 16 MB to broadcast, whatever the input. A filter that fills up lets
@@ -79,8 +79,7 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that stay, with all their columns."""
-    dropped = exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    return without_rows(docs, exact_duplicates(docs, id_col, text_col).filter(~F.col("kept")), id_col)
 
 
 def exact_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from litlake.llm.common import documents, mix, shingles
+from litlake.llm.common import documents, mix, shingles, stored, without_rows
 from litlake.llm.features import map_texts
 from litlake.operators.graph import connected_components
 from litlake.sources.storage import materialize
@@ -149,7 +149,7 @@ def _apart(members: DataFrame, labels: DataFrame, classes: DataFrame, percent: i
     home = F.pmod(F.xxhash64("id"), blocks).cast("int")
     visitor = F.col("component") != F.col("main.component")
     visits = F.explode(F.when(visitor, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(home)))
-    rows = labelled.select("bucket", visits.alias("block"), home.alias("home"), "id", "component", visitor.alias("visitor"))
+    rows = stored(labelled.select("bucket", visits.alias("block"), home.alias("home"), "id", "component", visitor.alias("visitor")))
     rows = rows.join(classes.select("id", "n_shingles", "sketch"), "id")  # wide, so only now
 
     def compare(table: pa.Table) -> pa.Table:
@@ -180,8 +180,9 @@ def _promising(pairs: DataFrame, classes: DataFrame, percent: int) -> DataFrame:
         likely = ((one == other).mean(axis=1) - SAME_CODE) / (1 - SAME_CODE) >= percent / 100 - MARGIN
         return pd.Series(likely & may_be_similar(bins, n_a.to_numpy(), other_bins, n_b.to_numpy(), percent))
 
-    sketches = classes.select("id", "n_shingles", "sketch")
-    both = pairs.join(sketches, "id").join(sketches.toDF("leader", "size", "leading"), "leader")
+    pairs, sketches = stored(pairs), classes.select("id", "n_shingles", "sketch")
+    leading = pairs.select("leader").distinct().join(sketches.toDF("leader", "size", "leading"), "leader")
+    both = pairs.join(sketches, "id").join(leading, "leader")
     return both.filter(F.pandas_udf(test, "boolean")("leading", "size", "sketch", "n_shingles")).select("leader", "id")
 
 
@@ -189,13 +190,14 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, words: int, percent: int) ->
     """The pairs whose full sets are similar enough.
 
     A leader's text meets its members' texts in blocks, so each text moves once for a pair and a
-    popular leader is spread over many tasks.
+    popular leader is spread over many tasks. The list of texts to compare is stored first: while it
+    is short enough to be broadcast, all other texts stay where they are.
     """
-    pairs = materialize(pairs)
+    pairs = stored(pairs)
     blocks = pairs.groupBy("leader").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     member = pairs.join(blocks, "leader").select("leader", F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int").alias("block"), "id")
     leading = blocks.select("leader", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"), F.col("leader").alias("id"))
-    rows = member.unionByName(leading).join(texts, "id")
+    rows = stored(member.unionByName(leading)).join(texts, "id")
 
     def compare(table: pa.Table) -> pa.Table:
         ids, own = table.column("id").to_pylist(), table.column("leader")[0].as_py()
@@ -246,8 +248,7 @@ def _labels(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 def drop_near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows that stay, one of each group, with all their columns."""
-    dropped = near_duplicates(docs, words, percent, id_col, text_col).filter(~F.col("kept")).select(id_col)
-    return docs.join(dropped, id_col, "left_anti").select(*docs.columns)
+    return without_rows(docs, near_duplicates(docs, words, percent, id_col, text_col).filter(~F.col("kept")), id_col)
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
