@@ -7,6 +7,7 @@ started, once a fetch is overdue; another takes its place. Processes are used fo
 
 from __future__ import annotations
 
+import gc
 import os
 import signal
 import threading
@@ -25,6 +26,8 @@ def _end_with(parent: int) -> None:
 
 
 def _serve(parent: int, line: Connection, make_client: Callable[[], Callable[[dict], Answer]]) -> None:
+    # What the parent holds is shared until it is written to, and a garbage collection writes to all of it.
+    gc.freeze()
     os.setsid()
     threading.Thread(target=_end_with, args=(parent,), daemon=True).start()
     client = make_client()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gc
 import os
 import signal
 import subprocess
@@ -73,3 +74,16 @@ def test_clients_that_cannot_be_made_end_the_batch_with_errors():
 
     with DeadlineFetchers(make_client, 3, 5.0) as fetchers:
         assert [error.partition(":")[0] for _, error in fetchers.fetch([{}] * 5)] == ["FetchEnded"] * 5
+
+
+def _own_memory(row: dict):
+    gc.collect()
+    with open("/proc/self/smaps_rollup") as lines:
+        return {"kb": sum(int(line.split()[1]) for line in lines if line.startswith("Private_Dirty"))}, None
+
+
+def test_a_fetcher_does_not_copy_what_its_parent_holds():
+    held = [{"number": [i]} for i in range(400_000)]
+    with DeadlineFetchers(lambda: _own_memory, 1, 30) as fetchers:
+        (answer, error), = fetchers.fetch([{}])
+    assert error is None and answer["kb"] < 40_000 and len(held) == 400_000
