@@ -107,6 +107,19 @@ def _arrow_out(key: str, key_type: pa.DataType, keys: list, results: list, error
     )
 
 
+class _Rows(Sequence):
+    """The rows of an Arrow batch, each made into a dict only when it is asked for."""
+
+    def __init__(self, batch: pa.RecordBatch):
+        self.batch = batch
+
+    def __len__(self) -> int:
+        return self.batch.num_rows
+
+    def __getitem__(self, number: int) -> dict:
+        return self.batch.slice(number, 1).to_pylist()[0]
+
+
 def enrich_rows(df: DataFrame, key: str, make_fetcher: FetcherFactory, partitions: int = 30) -> DataFrame:
     """One lookup per row, spread over ``partitions`` tasks with one client per task.
 
@@ -155,9 +168,8 @@ def enrich_batches(
     def run_in_time(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with DeadlineFetchers(make_client, concurrency, deadline) as fetchers:
             for batch in batches:
-                rows = batch.to_pylist()
-                done = fetchers.fetch(rows)
-                yield _arrow_out(key, key_type, [r[key] for r in rows], [d[0] for d in done], [d[1] for d in done])
+                done = fetchers.fetch(_Rows(batch))
+                yield _arrow_out(key, key_type, batch.column(key).to_pylist(), [d[0] for d in done], [d[1] for d in done])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending: dict[int, list[dict]] = {}
