@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from litlake.llm.common import documents, stored
 from litlake.operators.graph import connected_components
+from litlake.operators.relational import rows_listed
 from litlake.sources.storage import materialize
 
 #: Insertions, deletions and substitutions allowed between similar lines.
@@ -136,10 +137,10 @@ def _similar(lines: DataFrame, edits: int) -> DataFrame:
     indexed = searched.select(F.col("x").alias("a"), F.explode(F.array(*own)).alias("part"))
     probing = searched.select(F.col("x").alias("b"), F.explode(F.array(*hashes)).alias("part"))
     asking = stored(probing.join(indexed, (probing["part"] == indexed["part"]) & (F.col("a") != F.col("b")), "left_semi"))
-    holding = stored(indexed.join(asking.select("part").distinct(), "part", "left_semi"))
-    # Stored, so that a short list is seen to be short and the texts of all lines stay where they are.
+    holding = stored(rows_listed(indexed, asking, ["part"]))
     named = stored(asking.select(F.col("b").alias("x")).union(holding.select("a")).distinct())
-    shared = lines.withColumn("x", F.col("key.x")).join(named, "x", "left_semi").select("x", "key", "line").distinct()
+    # The texts of all other lines stay where they are, however long the list is.
+    shared = rows_listed(lines.select(F.col("key.x").alias("x"), "key", "line"), named, ["x"]).distinct()
     compared = stored(shared.withColumn("marks", _marks(F.col("line"))))
     pairs = stored(_candidates(asking, holding, compared.select("x", "marks"), edits))
     texts = compared.select("x", "key", "line")
